@@ -50,3 +50,12 @@ def fixed_assignment(title: Column | str = "title", k: int = 5) -> Column:
     (0 for a null title). Useful to test cluster-based reports without a fit."""
     c = F.col(title) if isinstance(title, str) else title
     return F.coalesce(F.length(c) % k, F.lit(0)).cast("int")
+
+
+# DuckDB form of the fixed assignment, used by the reference SQL of the queries.
+DUCKDB_FIXED_ASSIGNMENT = "CAST(coalesce(length({x}) % 5, 0) AS INTEGER)"
+
+
+def duckdb_unpivot(source: str, features: Sequence[str], value: str = "value") -> str:
+    """DuckDB: unpivot ``features`` of ``source`` into (feature, value), keeping nulls."""
+    return f"(SELECT * FROM {source} UNPIVOT INCLUDE NULLS ({value} FOR feature IN ({', '.join(features)})))"

@@ -43,3 +43,18 @@ def argmax_per_group(
     ties to the smaller key."""
     ranked = top_n_per_group(df, group_cols, [F.desc(value_col), F.asc(key_col)], 1, "_pick")
     return ranked.drop("_pick")
+
+
+def duckdb_top_entries(n: int, first: int | None, last: int | None, columns: str = "*") -> str:
+    """DuckDB: rows of chart_entries with ``year`` and ``rn`` (position by
+    streams descending, ties to the smaller id) kept up to ``n`` per
+    (year, region)."""
+    if first is None or last is None:
+        where = "date IS NOT NULL"
+    else:
+        where = f"date >= DATE '{first}-01-01' AND date < DATE '{last + 1}-01-01'"
+    return (
+        f"(SELECT * FROM (SELECT {columns}, CAST(year(date) AS INTEGER) AS year, "
+        f"row_number() OVER (PARTITION BY year(date), region ORDER BY streams DESC, id) AS rn "
+        f"FROM chart_entries WHERE {where}) WHERE rn <= {n})"
+    )

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.functions.markets import market_codes
+from chartlens.operators.frames import duckdb_unpivot as _unpivot
 from chartlens.operators.frames import in_years, with_year
 from chartlens.operators.runs import consecutive_runs
+from chartlens.schema import AUDIO_FEATURES as _AUDIO
 from chartlens.schema import FIRST_YEAR, LAST_YEAR
+from chartlens.schema import HIT_FEATURES as _HIT
 
 
 def streams_by_region_year(charts: DataFrame) -> DataFrame:
@@ -265,3 +268,125 @@ def preview_rows(charts: DataFrame, n: int = 5) -> DataFrame:
     return charts.orderBy(*order).limit(n)
 
 
+
+
+# Reference SQL (DuckDB) of the chart statistics, over the chart_entries view.
+
+STREAMS_BY_REGION_YEAR_SQL = """
+SELECT region, CAST(year(date) AS INTEGER) AS year, chart, count(*) AS entries,
+       CAST(sum(streams) AS BIGINT) AS streams, count(DISTINCT title) AS titles
+FROM chart_entries GROUP BY 1, 2, 3"""
+
+STREAMS_ROLLUP_SQL = """
+SELECT CAST(CASE grouping(region, year, chart) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS level,
+       region, year, chart, count(*) AS entries, CAST(sum(streams) AS BIGINT) AS streams
+FROM (SELECT region, CAST(year(date) AS INTEGER) AS year, chart, streams FROM chart_entries)
+GROUP BY ROLLUP (region, year, chart)"""
+
+REGION_YEAR_PIVOT_SQL = (
+    "SELECT region, "
+    + ", ".join(f"CAST(sum(streams) FILTER (WHERE year(date) = {y}) AS BIGINT) AS streams_{y}" for y in range(2017, 2022))
+    + ", CAST(sum(streams) FILTER (WHERE year(date) BETWEEN 2017 AND 2021) AS BIGINT) AS total FROM chart_entries GROUP BY region"
+)
+
+TITLE_SPREAD_SQL = """
+SELECT title, CAST(year(date) AS INTEGER) AS year, count(DISTINCT region) AS regions, count(*) AS entries,
+       CAST(sum(streams) AS BIGINT) AS streams, count(DISTINCT date) AS days
+FROM chart_entries WHERE date IS NOT NULL AND title IS NOT NULL GROUP BY 1, 2"""
+
+EXPLICIT_SHARE_SQL = """
+SELECT region, year, explicit_streams, known_streams,
+       CASE WHEN known_streams = 0 THEN NULL ELSE CAST(explicit_streams AS DOUBLE) / known_streams END AS share,
+       unknown_entries
+FROM (SELECT region, CAST(year(date) AS INTEGER) AS year,
+             CAST(coalesce(sum(streams) FILTER (WHERE explicit), 0) AS BIGINT) AS explicit_streams,
+             CAST(coalesce(sum(streams) FILTER (WHERE explicit IS NOT NULL), 0) AS BIGINT) AS known_streams,
+             count(*) FILTER (WHERE explicit IS NULL) AS unknown_entries
+      FROM chart_entries WHERE date IS NOT NULL GROUP BY 1, 2)"""
+
+ARTIST_STREAMS_SQL = r"""
+WITH r AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, streams, track_id,
+         list_distinct(list_filter(list_transform(string_split(artist, ','),
+           lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')), lambda x: x <> '')) AS names
+  FROM chart_entries WHERE date IS NOT NULL AND artist IS NOT NULL),
+e AS (SELECT year, streams, track_id, unnest(names) AS artist FROM r)
+SELECT artist, year, CAST(sum(streams) AS BIGINT) AS streams, count(*) AS entries, count(DISTINCT track_id) AS tracks
+FROM e GROUP BY 1, 2"""
+
+DAYS_ON_CHART_SQL = """
+WITH b AS (SELECT * FROM chart_entries WHERE date IS NOT NULL AND track_id IS NOT NULL),
+g AS (SELECT region, chart, track_id, count(DISTINCT date) AS days, min(date) AS first_date, max(date) AS last_date,
+             min(rank) FILTER (WHERE rank <> 0) AS peak, CAST(sum(streams) AS BIGINT) AS streams
+      FROM b GROUP BY 1, 2, 3),
+pd AS (SELECT b.region, b.chart, b.track_id, min(b.date) AS peak_date FROM b JOIN g
+         ON b.region IS NOT DISTINCT FROM g.region AND b.chart IS NOT DISTINCT FROM g.chart
+        AND b.track_id = g.track_id AND b.rank = g.peak GROUP BY 1, 2, 3)
+SELECT g.region, g.chart, g.track_id, g.days, g.first_date, g.last_date, g.peak, pd.peak_date, g.streams
+FROM g LEFT JOIN pd ON g.region IS NOT DISTINCT FROM pd.region AND g.chart IS NOT DISTINCT FROM pd.chart
+  AND g.track_id = pd.track_id"""
+
+LONGEST_CHART_RUN_SQL = """
+WITH d AS (SELECT DISTINCT region, chart, track_id, date FROM chart_entries WHERE date IS NOT NULL AND track_id IS NOT NULL),
+i AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY region, chart, track_id ORDER BY date) AS INTEGER) AS island FROM d),
+r AS (SELECT region, chart, track_id, min(date) AS run_start, count(*) AS run_days FROM i GROUP BY region, chart, track_id, island),
+k AS (SELECT *, row_number() OVER (PARTITION BY region, chart, track_id ORDER BY run_days DESC, run_start) AS rn,
+             count(*) OVER (PARTITION BY region, chart, track_id) AS runs FROM r)
+SELECT region, chart, track_id, run_days, run_start, runs FROM k WHERE rn = 1"""
+
+DEBUT_LAG_SQL = """
+WITH b AS (SELECT * FROM chart_entries WHERE track_id IS NOT NULL),
+f AS (SELECT track_id, min(release_date) AS release_date, min(date) AS debut_date FROM b GROUP BY 1),
+r AS (SELECT b.track_id, count(DISTINCT b.region) AS regions FROM b JOIN f ON b.track_id = f.track_id AND b.date = f.debut_date GROUP BY 1)
+SELECT f.track_id, f.release_date, f.debut_date, CAST(f.debut_date - f.release_date AS INTEGER) AS lag_days,
+       coalesce(r.regions, 0) AS regions
+FROM f LEFT JOIN r ON f.track_id = r.track_id"""
+
+MARKET_COUNTS_SQL = """
+SELECT track_id, CAST(min(n) AS INTEGER) AS min_markets, CAST(max(n) AS INTEGER) AS max_markets,
+       count(DISTINCT available_markets) AS lists
+FROM (SELECT track_id, available_markets,
+             len(list_distinct(regexp_extract_all(available_markets, '''([^'']*)''', 1))) AS n
+      FROM chart_entries WHERE track_id IS NOT NULL AND available_markets IS NOT NULL)
+GROUP BY 1"""
+
+MARKET_REACH_SQL = """
+WITH e AS (SELECT track_id, streams, unnest(list_distinct(regexp_extract_all(available_markets, '''([^'']*)''', 1))) AS code
+           FROM chart_entries WHERE track_id IS NOT NULL AND available_markets IS NOT NULL),
+g AS (SELECT code, count(DISTINCT track_id) AS tracks, count(*) AS entries, CAST(sum(streams) AS BIGINT) AS streams
+      FROM e GROUP BY code),
+c AS (SELECT iso2, min(iso3) AS iso3 FROM countries GROUP BY iso2)
+SELECT g.code, g.tracks, g.entries, g.streams, c.iso3 FROM g LEFT JOIN c ON c.iso2 = g.code"""
+
+TITLE_COLLISIONS_SQL = """
+SELECT title, count(DISTINCT track_id) AS tracks, count(DISTINCT artist) AS artists, count(*) AS entries,
+       CAST(sum(streams) AS BIGINT) AS streams, max(af_energy) - min(af_energy) AS energy_spread
+FROM chart_entries WHERE title IS NOT NULL AND track_id IS NOT NULL
+GROUP BY title HAVING count(DISTINCT track_id) >= 2"""
+
+RELEASE_YEAR_PROFILES_SQL = f"""
+WITH t AS (SELECT track_id, min(release_date) AS rd, {', '.join(f'avg({f}) AS {f}' for f in _AUDIO)}
+           FROM chart_entries WHERE track_id IS NOT NULL AND release_date IS NOT NULL GROUP BY track_id),
+l AS {_unpivot('(SELECT CAST(year(rd) AS INTEGER) AS release_year, ' + ', '.join(_AUDIO) + ' FROM t)', _AUDIO)}
+SELECT release_year, feature, count(*) AS tracks, avg(value) AS mean, median(value) AS median
+FROM l GROUP BY 1, 2"""
+
+YEARLY_FEATURE_MEDIANS_SQL = f"""
+WITH l AS {_unpivot('(SELECT CAST(year(date) AS INTEGER) AS year, ' + ', '.join(_HIT) + ' FROM chart_entries WHERE date IS NOT NULL)', _HIT)}
+SELECT year, feature, median(value) AS median, stddev_samp(value) AS stddev, count(*) AS entries
+FROM l GROUP BY 1, 2"""
+
+FEATURE_STREAM_CORRELATION_SQL = f"""
+WITH t AS (SELECT CAST(year(date) AS INTEGER) AS year, title, sum(streams) AS streams,
+                  {', '.join(f'avg({f}) AS {f}' for f in _AUDIO)}
+           FROM chart_entries WHERE date IS NOT NULL AND title IS NOT NULL GROUP BY 1, 2 HAVING sum(streams) > 0),
+l AS {_unpivot('(SELECT year, ln(CAST(streams AS DOUBLE)) AS ls, ' + ', '.join(_AUDIO) + ' FROM t)', _AUDIO)}
+SELECT year, feature, count(*) AS titles,
+       CASE WHEN isnan(corr(value, ls)) THEN NULL ELSE corr(value, ls) END AS correlation
+FROM l GROUP BY 1, 2"""
+
+PREVIEW_ROWS_SQL = """
+SELECT * FROM chart_entries
+ORDER BY id NULLS FIRST, date NULLS FIRST, region NULLS FIRST, chart NULLS FIRST, rank NULLS FIRST,
+         title NULLS FIRST, track_id NULLS FIRST
+LIMIT 5"""

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.operators import clustering
-from chartlens.operators.frames import fixed_assignment, in_years
+from chartlens.functions.folding import DUCKDB_FOLD
+from chartlens.operators.frames import DUCKDB_FIXED_ASSIGNMENT, fixed_assignment, in_years
 from chartlens.operators.lookup import join_countries
 from chartlens.operators.profiles import attach_assignment, title_profiles
-from chartlens.operators.ranking import argmax_per_group, top_entries
-from chartlens.schema import CLUSTER_FEATURES, FIRST_YEAR, LAST_YEAR, TOP_N
+from chartlens.operators.ranking import argmax_per_group, duckdb_top_entries, top_entries
+from chartlens.plans.success import duckdb_scaled_profiles
+from chartlens.schema import CLUSTER_FEATURES, FIRST_YEAR, HIT_FEATURES, LAST_YEAR, TOP_N
 
 
 def fixed_title_assignment(charts: DataFrame, k: int = 5) -> DataFrame:
@@ -197,3 +199,79 @@ def silhouette_of_assignment(
     profiles, and its cluster count."""
     labelled = attach_assignment(title_profiles(charts, features), assignment)
     return clustering.silhouette(labelled, features)
+
+
+# Reference SQL (DuckDB) of the reports on the fixed title assignment
+# (title length modulo 5, null title 0).
+_FIXED = DUCKDB_FIXED_ASSIGNMENT
+
+
+def _fold(x: str) -> str:
+    return DUCKDB_FOLD.format(x=x)
+
+
+_TOP = duckdb_top_entries(TOP_N, FIRST_YEAR, LAST_YEAR, "id, title, region, streams, date")
+
+_TOP_SUMS = f"""(SELECT year, region, {_FIXED.format(x='title')} AS prediction, sum(streams) AS streams, count(*) AS entries
+   FROM {_TOP} GROUP BY 1, 2, 3)"""
+
+DOMINANT_CLUSTER_GIVEN_ASSIGNMENT_SQL = f"""
+WITH s AS {_TOP_SUMS},
+best AS (SELECT *, row_number() OVER (PARTITION BY year, region ORDER BY streams DESC, prediction) AS r2 FROM s)
+SELECT best.year, best.region, c.iso3 AS country, best.prediction
+FROM best JOIN countries c ON {_fold('best.region')} = {_fold('c.country_common')} WHERE r2 = 1"""
+
+CLUSTER_STREAM_SHARES_SQL = f"""
+WITH s AS {_TOP_SUMS}
+SELECT year, region, prediction, CAST(streams AS BIGINT) AS streams,
+       CASE WHEN sum(streams) OVER (PARTITION BY year, region) = 0 THEN NULL
+            ELSE CAST(streams AS DOUBLE) / sum(streams) OVER (PARTITION BY year, region) END AS share,
+       entries
+FROM s"""
+
+CLUSTER_MAP_LAYER_SQL = f"""
+WITH d AS ({DOMINANT_CLUSTER_GIVEN_ASSIGNMENT_SQL}),
+per AS (SELECT year, country AS code, arg_min(prediction, region) AS pred FROM d GROUP BY 1, 2),
+n AS (SELECT iso3, min(country_common) AS name FROM countries GROUP BY iso3)
+SELECT per.year, per.code, n.name, CAST(per.pred AS VARCHAR) AS category FROM per LEFT JOIN n ON n.iso3 = per.code"""
+
+CLUSTER_SIZE_SUMMARY_SQL = f"""
+WITH t AS (SELECT title, count(*) AS entries, sum(streams) AS streams FROM chart_entries GROUP BY title),
+g AS (SELECT {_FIXED.format(x='title')} AS prediction, count(*) AS titles, CAST(sum(entries) AS BIGINT) AS entries,
+             CAST(sum(streams) AS BIGINT) AS streams FROM t GROUP BY 1)
+SELECT prediction, titles, entries, streams,
+       CAST(CASE WHEN min(titles) OVER () >= 1000 THEN 1000 ELSE min(titles) OVER () - 1 END AS BIGINT) AS n
+FROM g"""
+
+CLUSTER_YEAR_PROFILES_SQL = f"""
+WITH g AS (SELECT CAST(year(date) AS INTEGER) AS year, {_FIXED.format(x='title')} AS prediction,
+                  CAST(sum(streams) AS BIGINT) AS streams, count(*) AS entries,
+                  {', '.join(f'avg({f}) AS {f}' for f in HIT_FEATURES)}
+           FROM chart_entries WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT year, prediction, feature, streams, mean, entries
+FROM (SELECT * FROM g UNPIVOT INCLUDE NULLS (mean FOR feature IN ({', '.join(HIT_FEATURES)})))"""
+
+_POINTS = f"""(SELECT *, {_FIXED.format(x='title')} AS c FROM {duckdb_scaled_profiles(CLUSTER_FEATURES)})"""
+
+
+def _sq(a: str, b: str) -> str:
+    return " + ".join(f"({a}.{f} - {b}.{f}) * ({a}.{f} - {b}.{f})" for f in CLUSTER_FEATURES)
+
+
+SILHOUETTE_GIVEN_ASSIGNMENT_SQL = f"""
+WITH p AS {_POINTS},
+pairs AS (SELECT a.title AS t, a.c AS ca, b.c AS cb, {_sq('a', 'b')} AS d
+          FROM p a JOIN p b ON a.title IS DISTINCT FROM b.title),
+per AS (SELECT t, ca, cb, avg(d) AS md FROM pairs GROUP BY t, ca, cb),
+ab AS (SELECT t, ca, max(md) FILTER (WHERE cb = ca) AS a, min(md) FILTER (WHERE cb <> ca) AS b FROM per GROUP BY t, ca),
+pts AS (SELECT p.title, p.c, ab.a, ab.b FROM p LEFT JOIN ab ON p.title IS NOT DISTINCT FROM ab.t),
+s AS (SELECT CASE WHEN a IS NULL OR b IS NULL OR a = b THEN 0.0 ELSE (b - a) / greatest(a, b) END AS s FROM pts),
+k AS (SELECT count(DISTINCT c) AS clusters FROM p)
+SELECT CASE WHEN k.clusters >= 2 THEN (SELECT avg(s) FROM s) END AS silhouette, k.clusters FROM k"""
+
+NEAREST_CENTROID_ASSIGN_SQL = f"""
+WITH p AS {_POINTS},
+cen AS (SELECT c, {', '.join(f'avg({f}) AS {f}' for f in CLUSTER_FEATURES)} FROM p GROUP BY c),
+d AS (SELECT p.title, cen.c AS prediction, {_sq('p', 'cen')} AS d2 FROM p, cen),
+r AS (SELECT *, row_number() OVER (PARTITION BY title ORDER BY d2, prediction) AS rn FROM d)
+SELECT title, prediction, sqrt(d2) AS distance FROM r WHERE rn = 1"""

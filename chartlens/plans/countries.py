@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.functions.folding import DUCKDB_FOLD as _FOLD
 from chartlens.functions.folding import fold_name
 from chartlens.operators.lookup import country_keys
 from chartlens.session import broadcast_if_small
@@ -58,7 +59,7 @@ def ambiguous_country_keys(charts: DataFrame, countries: DataFrame) -> DataFrame
         charts.filter(F.col("region").isNotNull()).select("region").distinct()
         .withColumn("_key", fold_name("region"))
     )
-    matched = regions.join(F.broadcast(keys.select("_key")), "_key").groupBy("_key").agg(
+    matched = regions.join(broadcast_if_small(keys.select("_key")), "_key").groupBy("_key").agg(
         F.sort_array(F.collect_set("region")).alias("regions")
     )
     out = keys.join(matched, "_key", "left")
@@ -66,3 +67,39 @@ def ambiguous_country_keys(charts: DataFrame, countries: DataFrame) -> DataFrame
         F.col("_key").alias("folded"), "countries", "iso3_codes",
         F.coalesce(F.col("regions"), F.array().cast("array<string>")).alias("regions"),
     )
+
+
+# Reference SQL (DuckDB) of the country matching reports.
+
+
+def _fold(x: str) -> str:
+    return _FOLD.format(x=x)
+
+
+FOLD_REGION_NAMES_SQL = f"""
+WITH r AS (SELECT DISTINCT region AS name FROM chart_entries WHERE region IS NOT NULL),
+c AS (SELECT DISTINCT country_common AS name FROM countries WHERE country_common IS NOT NULL)
+SELECT coalesce(r.name, c.name) AS name,
+       CASE WHEN r.name IS NOT NULL AND c.name IS NOT NULL THEN 'both' WHEN r.name IS NOT NULL THEN 'region' ELSE 'country' END AS source,
+       {_fold('coalesce(r.name, c.name)')} AS folded
+FROM r FULL JOIN c ON r.name = c.name"""
+
+COUNTRY_LOOKUP_SQL = f"""
+WITH v AS (SELECT region, count(*) AS entries FROM chart_entries WHERE region IS NOT NULL GROUP BY region)
+SELECT v.region, c.country_common, c.iso3, v.entries
+FROM v JOIN countries c ON {_fold('v.region')} = {_fold('c.country_common')}"""
+
+UNMATCHED_REGIONS_SQL = f"""
+WITH v AS (SELECT region, count(*) AS entries, CAST(sum(streams) AS BIGINT) AS streams
+           FROM chart_entries WHERE region IS NOT NULL GROUP BY region),
+k AS (SELECT DISTINCT {_fold('country_common')} AS folded FROM countries WHERE country_common IS NOT NULL)
+SELECT region, {_fold('region')} AS folded, entries, streams FROM v
+WHERE {_fold('region')} NOT IN (SELECT folded FROM k)"""
+
+AMBIGUOUS_COUNTRY_KEYS_SQL = f"""
+WITH k AS (SELECT {_fold('country_common')} AS folded, iso3 FROM countries WHERE country_common IS NOT NULL),
+g AS (SELECT folded, count(*) AS countries, list_sort(list(iso3)) AS iso3_codes FROM k GROUP BY folded HAVING count(*) >= 2),
+r AS (SELECT DISTINCT region, {_fold('region')} AS folded FROM chart_entries WHERE region IS NOT NULL),
+rg AS (SELECT folded, list_sort(list(region)) AS regions FROM r GROUP BY folded)
+SELECT g.folded, g.countries, g.iso3_codes, coalesce(rg.regions, []::VARCHAR[]) AS regions
+FROM g LEFT JOIN rg ON g.folded = rg.folded"""

@@ -169,3 +169,73 @@ def feature_labels(charts: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "field string, label string, lo double, hi double")
 
 
+
+
+# Reference SQL (DuckDB) of the quality reports, over the chart_entries view.
+
+CHART_DAY_SIZES_SQL = """
+SELECT region, chart, date, count(*) AS entries,
+       count(DISTINCT rank) FILTER (WHERE rank <> 0) AS distinct_ranks,
+       min(rank) FILTER (WHERE rank <> 0) AS min_rank, max(rank) FILTER (WHERE rank <> 0) AS max_rank,
+       CAST(CASE chart WHEN 'top200' THEN 200 WHEN 'viral50' THEN 50 END AS INTEGER) AS expected,
+       CASE WHEN chart IN ('top200', 'viral50')
+            THEN count(*) = CASE chart WHEN 'top200' THEN 200 ELSE 50 END
+             AND count(DISTINCT rank) FILTER (WHERE rank <> 0) = CASE chart WHEN 'top200' THEN 200 ELSE 50 END
+       END AS complete
+FROM chart_entries GROUP BY region, chart, date"""
+
+CHART_GAPS_SQL = """
+SELECT region, chart, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS days,
+       CAST(max(date) - min(date) + 1 - count(DISTINCT date) AS BIGINT) AS missing
+FROM chart_entries WHERE date IS NOT NULL GROUP BY 1, 2"""
+
+DUPLICATE_ENTRY_IDS_SQL = """
+SELECT id, CAST(sum(n) AS BIGINT) AS copies, count(*) AS distinct_rows
+FROM (SELECT *, count(*) AS n FROM chart_entries GROUP BY ALL)
+GROUP BY id HAVING sum(n) > 1"""
+
+DEDUPE_ENTRIES_SQL = "SELECT DISTINCT * FROM chart_entries"
+
+RANK_CONSISTENCY_SQL = """
+SELECT id, region, chart, date, track_id, streams, rank, expected
+FROM (SELECT *, CAST(rank() OVER (PARTITION BY region, chart, date ORDER BY streams DESC) AS BIGINT) AS expected
+      FROM chart_entries WHERE date IS NOT NULL)
+WHERE rank IS DISTINCT FROM expected"""
+
+TREND_RECOMPUTE_SQL = """
+WITH b AS (SELECT * FROM chart_entries WHERE date IS NOT NULL AND track_id IS NOT NULL),
+p AS (SELECT region, chart, track_id, date + 1 AS date, min(rank) AS prev_rank FROM b WHERE rank <> 0
+      GROUP BY region, chart, track_id, date),
+j AS (SELECT b.id, b.region, b.chart, b.date, b.track_id, b.rank, p.prev_rank,
+             CASE WHEN p.prev_rank IS NULL THEN 'NEW_ENTRY' WHEN b.rank < p.prev_rank THEN 'MOVE_UP'
+                  WHEN b.rank > p.prev_rank THEN 'MOVE_DOWN' ELSE 'SAME_POSITION' END AS computed,
+             b.trend AS given
+      FROM b LEFT JOIN p ON b.region IS NOT DISTINCT FROM p.region AND b.chart IS NOT DISTINCT FROM p.chart
+       AND b.track_id = p.track_id AND b.date = p.date)
+SELECT *, CASE WHEN given IS NULL THEN NULL ELSE computed = given END AS agrees FROM j"""
+
+
+def _bounds_sql() -> str:
+    cols = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in BOUND_COLUMNS)
+    return f"""
+SELECT feature, min(value) AS lo, max(value) AS hi, count(*) FILTER (WHERE value = 0) AS zeros
+FROM (SELECT * FROM (SELECT {cols} FROM chart_entries) UNPIVOT INCLUDE NULLS (value FOR feature IN ({', '.join(BOUND_COLUMNS)})))
+GROUP BY feature"""
+
+
+def _violations_sql() -> str:
+    ranges = " UNION ALL ".join(
+        f"SELECT '{f}' AS feature, CAST({range_of(f)[0]} AS DOUBLE) AS lo, CAST({range_of(f)[1]} AS DOUBLE) AS hi"
+        for f in RANGE_FEATURES
+    )
+    return f"""
+WITH r AS ({ranges}),
+l AS (SELECT * FROM (SELECT {', '.join(RANGE_FEATURES)} FROM chart_entries)
+      UNPIVOT INCLUDE NULLS (value FOR feature IN ({', '.join(RANGE_FEATURES)})))
+SELECT r.feature, r.lo, r.hi, count(*) FILTER (WHERE l.value < r.lo) AS below,
+       count(*) FILTER (WHERE l.value > r.hi) AS above, count(*) FILTER (WHERE l.value = 0) AS zeros
+FROM r JOIN l ON l.feature = r.feature GROUP BY r.feature, r.lo, r.hi"""
+
+
+FEATURE_BOUNDS_SQL = _bounds_sql()
+FEATURE_RANGE_VIOLATIONS_SQL = _violations_sql()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartlens.operators.frames import in_years, with_year
 from chartlens.operators.graph import connected_components
-from chartlens.operators.ranking import top_entries
+from chartlens.operators.ranking import duckdb_top_entries, top_entries
 from chartlens.schema import FIRST_YEAR, LAST_YEAR, TOP_N
 
 SIMILAR_JACCARD = 0.25
@@ -146,3 +146,64 @@ def heavy_hitter_titles(charts: DataFrame, min_share: float = 0.001) -> DataFram
     j = per_title.join(F.broadcast(totals), "year")
     share = F.col("streams") / F.col("_total")
     return j.select("year", "title", "streams", share.alias("share")).filter(F.col("share") >= min_share)
+
+
+# Reference SQL (DuckDB) of the exact taste reports.
+_TOP = duckdb_top_entries(TOP_N, FIRST_YEAR, LAST_YEAR, "id, title, region, streams, date")
+
+COUNTRY_TASTE_SIMILARITY_SQL = f"""
+WITH t AS {_TOP},
+reg AS (SELECT DISTINCT year, region FROM t WHERE region IS NOT NULL),
+s AS (SELECT DISTINCT year, region, title FROM t WHERE title IS NOT NULL AND region IS NOT NULL),
+pairs AS (SELECT a.year, a.region AS region_a, b.region AS region_b FROM reg a JOIN reg b ON a.year = b.year AND a.region < b.region),
+sh AS (SELECT a.year, a.region AS region_a, b.region AS region_b, count(*) AS shared
+       FROM s a JOIN s b ON a.year = b.year AND a.title = b.title AND a.region < b.region GROUP BY 1, 2, 3),
+sz AS (SELECT year, region, count(*) AS size FROM s GROUP BY 1, 2),
+j AS (SELECT p.year, p.region_a, p.region_b, coalesce(sh.shared, 0) AS shared,
+             coalesce(za.size, 0) + coalesce(zb.size, 0) - coalesce(sh.shared, 0) AS u
+      FROM pairs p LEFT JOIN sh ON sh.year = p.year AND sh.region_a = p.region_a AND sh.region_b = p.region_b
+      LEFT JOIN sz za ON za.year = p.year AND za.region = p.region_a
+      LEFT JOIN sz zb ON zb.year = p.year AND zb.region = p.region_b)
+SELECT year, region_a, region_b, shared, CASE WHEN u = 0 THEN NULL ELSE CAST(shared AS DOUBLE) / u END AS jaccard FROM j"""
+
+TASTE_COMPONENTS_SQL = f"""
+WITH RECURSIVE sim AS ({COUNTRY_TASTE_SIMILARITY_SQL}),
+e AS (SELECT year, region_a AS s, region_b AS d FROM sim WHERE jaccard >= {SIMILAR_JACCARD}
+      UNION SELECT year, region_b, region_a FROM sim WHERE jaccard >= {SIMILAR_JACCARD}),
+nodes AS (SELECT DISTINCT CAST(year(date) AS INTEGER) AS year, region FROM chart_entries
+          WHERE date >= DATE '{FIRST_YEAR}-01-01' AND date < DATE '{LAST_YEAR + 1}-01-01' AND region IS NOT NULL),
+reach(year, s, d) AS (SELECT year, region, region FROM nodes
+                      UNION SELECT r.year, r.s, e.d FROM reach r JOIN e ON r.year = e.year AND r.d = e.s),
+comp AS (SELECT year, s AS region, min(d) AS component FROM reach GROUP BY 1, 2)
+SELECT year, region, component, count(*) OVER (PARTITION BY year, component) AS size FROM comp"""
+
+GLOBAL_OVERLAP_SQL = f"""
+WITH t AS {_TOP},
+g AS (SELECT DISTINCT year, title FROM t WHERE region = 'Global' AND title IS NOT NULL),
+o AS (SELECT t.year, t.region, t.title, t.streams, g.title IS NOT NULL AS inn
+      FROM t LEFT JOIN g ON t.year = g.year AND t.title = g.title WHERE t.region IS DISTINCT FROM 'Global'),
+a AS (SELECT year, region, CAST(sum(streams) AS BIGINT) AS streams,
+             CAST(coalesce(sum(streams) FILTER (WHERE inn), 0) AS BIGINT) AS global_streams,
+             count(DISTINCT title) FILTER (WHERE inn) AS titles_shared FROM o GROUP BY 1, 2)
+SELECT year, region, streams, global_streams,
+       CASE WHEN streams = 0 THEN NULL ELSE CAST(global_streams AS DOUBLE) / streams END AS share, titles_shared FROM a"""
+
+TASTE_SIMILARITY_EXACT_SQL = """
+WITH s AS (SELECT DISTINCT CAST(year(date) AS INTEGER) AS year, region, track_id FROM chart_entries
+           WHERE date IS NOT NULL AND track_id IS NOT NULL AND region IS NOT NULL),
+reg AS (SELECT DISTINCT year, region FROM s),
+pairs AS (SELECT a.year, a.region AS region_a, b.region AS region_b FROM reg a JOIN reg b ON a.year = b.year AND a.region < b.region),
+sh AS (SELECT a.year, a.region AS region_a, b.region AS region_b, count(*) AS shared
+       FROM s a JOIN s b ON a.year = b.year AND a.track_id = b.track_id AND a.region < b.region GROUP BY 1, 2, 3),
+sz AS (SELECT year, region, count(*) AS size FROM s GROUP BY 1, 2)
+SELECT p.year, p.region_a, p.region_b,
+       CAST(coalesce(sh.shared, 0) AS DOUBLE) / (za.size + zb.size - coalesce(sh.shared, 0)) AS jaccard
+FROM pairs p LEFT JOIN sh ON sh.year = p.year AND sh.region_a = p.region_a AND sh.region_b = p.region_b
+JOIN sz za ON za.year = p.year AND za.region = p.region_a JOIN sz zb ON zb.year = p.year AND zb.region = p.region_b"""
+
+HEAVY_HITTER_TITLES_SQL = """
+WITH b AS (SELECT CAST(year(date) AS INTEGER) AS year, title, streams FROM chart_entries WHERE date IS NOT NULL AND title IS NOT NULL),
+t AS (SELECT year, title, sum(streams) AS streams FROM b GROUP BY 1, 2),
+y AS (SELECT year, sum(streams) AS total FROM b GROUP BY 1)
+SELECT t.year, t.title, CAST(t.streams AS BIGINT) AS streams, CAST(t.streams AS DOUBLE) / y.total AS share
+FROM t JOIN y ON t.year = y.year WHERE CAST(t.streams AS DOUBLE) / y.total >= 0.001"""

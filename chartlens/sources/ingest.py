@@ -148,3 +148,82 @@ def ingest_charts(raw: DataFrame, table_path: str, quarantine_path: str | None =
         for row in first.collect():
             log.info("sample row: %s", row.asDict())
     return IngestResult(table=table, audit=counts, preview=first, quarantine=q)
+
+
+# Reference SQL (DuckDB) of the ingest rules over the chart_raw view.
+def _duck_trim(x: str) -> str:
+    return f"regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _duck_convert(x: str, dtype: T.DataType) -> str:
+    t = _duck_trim(x)
+    if isinstance(dtype, T.LongType):
+        return (
+            f"CASE WHEN regexp_full_match({t}, '[+-]?\\d*(\\.\\d*)?') AND regexp_matches({t}, '[0-9.]') "
+            f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?)', 1) || '0' || regexp_extract({t}, '^[+-]?(\\d*)', 1) AS BIGINT) END"
+        )
+    if isinstance(dtype, T.DoubleType):
+        return (
+            f"CASE WHEN lower({t}) = 'nan' THEN CAST('NaN' AS DOUBLE) "
+            f"WHEN regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') THEN TRY_CAST({t} AS DOUBLE) END"
+        )
+    if isinstance(dtype, T.BooleanType):
+        return (
+            f"CASE WHEN lower({t}) IN ('true', 't', 'yes', 'y', '1') THEN true "
+            f"WHEN lower({t}) IN ('false', 'f', 'no', 'n', '0') THEN false END"
+        )
+    if isinstance(dtype, T.DateType):
+        return (
+            f"CASE WHEN regexp_full_match({t}, '\\d{{4}}(-\\d{{2}}(-\\d{{2}})?)?') THEN TRY_CAST(CASE length({t}) "
+            f"WHEN 4 THEN {t} || '-01-01' WHEN 7 THEN {t} || '-01' ELSE {t} END AS DATE) END"
+        )
+    return x
+
+
+def _duck_filled(x: str, dtype: T.DataType) -> str:
+    v = _duck_convert(x, dtype)
+    if isinstance(dtype, T.DoubleType):
+        return f"(CASE WHEN ({v}) IS NULL OR isnan({v}) THEN CAST(0 AS DOUBLE) ELSE {v} END)"
+    if isinstance(dtype, T.LongType):
+        return f"coalesce({v}, CAST(0 AS BIGINT))"
+    return v
+
+
+def _raw_name(n: str) -> str:
+    return RAW_ID if n == "id" else n
+
+
+_TYPED_SELECT = ", ".join(f"{_duck_filled(_raw_name(n), t)} AS {n}" for n, t in CHART_COLUMNS)
+
+INGEST_CHARTS_SQL = f"SELECT * FROM (SELECT {_TYPED_SELECT} FROM chart_raw) WHERE streams <> 0"
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT * FROM (SELECT *, CASE WHEN streams IS NULL OR {_duck_trim('streams')} = '' THEN 'missing'
+                              WHEN ({_duck_convert('streams', T.LongType())}) IS NULL THEN 'unparsable'
+                              WHEN ({_duck_convert('streams', T.LongType())}) = 0 THEN 'zero' END AS reason
+               FROM chart_raw) WHERE reason IS NOT NULL"""
+
+INGEST_AUDIT_SQL = f"""
+SELECT count(*) AS raw_rows, (SELECT count(*) FROM ({INGEST_CHARTS_SQL})) AS written_rows,
+       count(*) - (SELECT count(*) FROM ({INGEST_CHARTS_SQL})) AS dropped_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM chart_raw)) AS repeated_rows
+FROM chart_raw"""
+
+
+def _failures_sql() -> str:
+    parts = []
+    for n, t in CHART_COLUMNS:
+        if isinstance(t, T.StringType):
+            continue
+        raw = _raw_name(n)
+        v = _duck_convert(raw, t)
+        blank = f"({raw} IS NULL OR {_duck_trim(raw)} = '')"
+        nan = f"count(*) FILTER (WHERE isnan({v}))" if isinstance(t, T.DoubleType) else "CAST(0 AS BIGINT)"
+        parts.append(
+            f"SELECT '{n}' AS column, '{t.simpleString()}' AS type, count(*) FILTER (WHERE {blank}) AS missing, "
+            f"count(*) FILTER (WHERE NOT {blank} AND ({v}) IS NULL) AS failures, {nan} AS nan FROM chart_raw"
+        )
+    return " UNION ALL ".join(parts)
+
+
+RAW_CAST_FAILURES_SQL = _failures_sql()
