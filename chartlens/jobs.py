@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlens.plans import chart_stats, clusters, countries as country_plans, hits, quality, success, taste, trends
+from chartlens.plans import chart_stats, clusters, countries as country_plans, hits, model, quality, success, taste, trends
 from chartlens.operators.profiles import title_profiles, title_rollup as _title_rollup
 from chartlens.schema import AUDIO_FEATURES, CLUSTER_FEATURES, HIT_FEATURES
 from chartlens.session import work_path
@@ -338,6 +338,10 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.quarantine
 
 
+def success_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.success_feature_model(_charts(spark, data_dir))
+
+
 def raw_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return cast_failures(tables.chart_raw(spark, data_dir))
 
