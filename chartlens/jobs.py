@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlens.plans import chart_stats, clusters, countries as country_plans, hits, model, quality, success, taste, trends
 from chartlens.operators.profiles import title_profiles, title_rollup as _title_rollup
 from chartlens.schema import AUDIO_FEATURES, CLUSTER_FEATURES, HIT_FEATURES
-from chartlens.session import work_path
+from chartlens.session import fresh_path, work_path
 from chartlens.sources import tables
 from chartlens.sources.ingest import cast_failures, ingest_charts as _ingest
 
@@ -240,7 +240,7 @@ def duplicate_entry_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the deduplicated chart table and returns it read back."""
-    path = output_dir(spark, data_dir, "chart_entries_deduped")
+    path = fresh_path(spark, "chartlens/chart_entries_deduped")
     quality.dedupe_entries(_charts(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -318,24 +318,25 @@ def heavy_hitter_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ingest
 
 
+def _ingest_run(spark: SparkSession, data_dir: str):
+    """One ingest run into its own new folder below the shared folder, so a
+    returned (lazy) result never reads files a later run replaces."""
+    out = fresh_path(spark, "chartlens/ingest")
+    return _ingest(tables.chart_raw(spark, data_dir), f"{out}/chart_entries", f"{out}/quarantine")
+
+
 def ingest_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converts chart_raw, writes the typed table (and the quarantined rows
     beside it) and returns the table read back."""
-    out = output_dir(spark, data_dir, "ingest")
-    result = _ingest(tables.chart_raw(spark, data_dir), f"{out}/chart_entries", f"{out}/quarantine")
-    return result.table
+    return _ingest_run(spark, data_dir).table
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = output_dir(spark, data_dir, "ingest")
-    result = _ingest(tables.chart_raw(spark, data_dir), f"{out}/chart_entries", f"{out}/quarantine")
-    return result.audit
+    return _ingest_run(spark, data_dir).audit
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = output_dir(spark, data_dir, "ingest")
-    result = _ingest(tables.chart_raw(spark, data_dir), f"{out}/chart_entries", f"{out}/quarantine")
-    return result.quarantine
+    return _ingest_run(spark, data_dir).quarantine
 
 
 def success_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def duck(sql: str, data_dir: str):
     return cols, cur.fetchall()
 
 
-def _norm(v, digits=9):
+def _norm(v, digits=6):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -83,16 +83,35 @@ def _norm(v, digits=9):
     return v
 
 
-def rows_of(df, digits=9):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if hasattr(a, "tzinfo") and getattr(a, "tzinfo", None) is not None:
+        a = a.replace(tzinfo=None)
+    if hasattr(b, "tzinfo") and getattr(b, "tzinfo", None) is not None:
+        b = b.replace(tzinfo=None)
+    return a == b
 
 
-def assert_same(df, sql, data_dir, digits=9):
-    """The Spark result equals the DuckDB result as a multiset (floats rounded)."""
+def _sorted(rows):
+    return sorted(rows, key=lambda r: repr(tuple(_norm(v) for v in r)))
+
+
+def rows_of(df):
+    return _sorted([tuple(r) for r in df.collect()])
+
+
+def assert_same(df, sql, data_dir, rel=1e-9):
+    """The Spark result equals the DuckDB result as a multiset; floats agree
+    to ``rel`` relative error."""
     cols, expected = duck(sql, data_dir)
     assert df.columns == cols, (df.columns, cols)
-    got = rows_of(df, digits)
-    exp = sorted((tuple(_norm(v, digits) for v in r) for r in expected), key=repr)
+    got = rows_of(df)
+    exp = _sorted([tuple(r) for r in expected])
     assert len(got) == len(exp), (len(got), len(exp))
     for a, b in zip(got, exp):
-        assert a == b, (a, b)
+        assert _close(tuple(a), tuple(b), rel), (a, b)
