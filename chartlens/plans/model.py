@@ -3,7 +3,7 @@ the title's mean audio features, with features ranked by influence.
 
 Features are standardised, so the size of a coefficient is the change in
 log streams per standard deviation of the feature and coefficients compare
-across features. The model is fitted on a seeded split of the titles and
+across features. The model is fitted on a hash split of the titles and
 scored on the held-out rest.
 """
 
@@ -29,12 +29,20 @@ def title_training_rows(charts: DataFrame, features: Sequence[str] = AUDIO_FEATU
     return g.filter(F.col("streams") > 0).withColumn("label", F.log(F.col("streams").cast("double")))
 
 
+def split_titles(rows: DataFrame, holdout_percent: int = 20, seed: int = 1) -> tuple[DataFrame, DataFrame]:
+    """(train, test): a title is held out when a hash of it (and ``seed``)
+    falls in the first ``holdout_percent`` of 100 buckets. The split is the
+    same on every run and every partitioning."""
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "title"), F.lit(100))
+    return rows.filter(bucket >= holdout_percent), rows.filter(bucket < holdout_percent)
+
+
 def success_feature_model(
-    charts: DataFrame, features: Sequence[str] = AUDIO_FEATURES, seed: int = 1, holdout: float = 0.2
+    charts: DataFrame, features: Sequence[str] = AUDIO_FEATURES, seed: int = 1, holdout_percent: int = 20
 ) -> DataFrame:
-    """(feature, coefficient, influence_rank, train_r2, test_r2, titles)."""
+    """(feature, coefficient, influence_rank, train_r2, test_r2, train_titles)."""
     rows = title_training_rows(charts, features)
-    train, test = rows.randomSplit([1.0 - holdout, holdout], seed=seed)
+    train, test = split_titles(rows, holdout_percent, seed)
     train = train.persist()
     pipe = Pipeline(
         stages=[
