@@ -102,9 +102,18 @@ def cluster_titles(spark: SparkSession, data_dir: str, k: int = TASTE_CLUSTERS)
     return assignment
 
 
-def cluster_quality(spark: SparkSession, data_dir: str, k: int = TASTE_CLUSTERS) -> DataFrame:
-    _, quality_row = clusters.cluster_titles(_charts(spark, data_dir), k)
-    return quality_row
+def cluster_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(k, clusters, silhouette) of the two title clusterings the analyses
+    use: the fine taste clusters and the five hit clusters."""
+    from pyspark.sql import functions as F
+
+    charts = _charts(spark, data_dir)
+    out = None
+    for k in (TASTE_CLUSTERS, HIT_CLUSTERS):
+        _, quality_row = clusters.cluster_titles(charts, k)
+        row = quality_row.select(F.lit(k).cast("int").alias("k"), "clusters", "silhouette")
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def regional_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
