@@ -9,11 +9,30 @@ from chartlens.functions.folding import fold_name
 from chartlens.session import broadcast_if_small
 
 
+def folded_key(col: str):
+    """Folded matching key of a column already filtered to non-null values.
+
+    The fold of a non-null name is never null; wrapping it in ``coalesce``
+    tells the optimiser so, which stops it from inferring an
+    ``isnotnull(fold(name))`` filter and pushing that per-row fold below
+    the distinct aggregate into the scan.
+    """
+    return F.coalesce(fold_name(col), F.lit(""))
+
+
 def country_keys(countries: DataFrame) -> DataFrame:
-    """(key, iso3, country_common) for every country row with a non-null key."""
-    return countries.select(
-        fold_name("country_common").alias("_key"), "iso3", "country_common"
-    ).filter(F.col("_key").isNotNull())
+    """(key, iso3, country_common) for every country row with a name."""
+    named = countries.filter(F.col("country_common").isNotNull())
+    return named.select(folded_key("country_common").alias("_key"), "iso3", "country_common")
+
+
+def region_country_map(regions: DataFrame, countries: DataFrame, region_col: str = "region") -> DataFrame:
+    """(region, iso3, country_common) for every distinct region of
+    ``regions`` that matches a country by folded name. The fold runs once
+    per distinct region name, never per entry."""
+    names = regions.select(region_col).filter(F.col(region_col).isNotNull()).distinct()
+    keyed = names.withColumn("_key", folded_key(region_col))
+    return keyed.join(broadcast_if_small(country_keys(countries)), "_key").drop("_key")
 
 
 def join_countries(
@@ -22,18 +41,23 @@ def join_countries(
     region_col: str = "region",
     country_col: str = "country",
     keep_common: bool = False,
+    regions: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join ``df`` to the countries whose folded common name equals the
     folded ``region_col``; ``country_col`` holds the iso3 code.
 
     A region matching several country rows gives one row each; unmatched
-    regions and null regions vanish. Call it on aggregated data: the fold
-    then runs once per distinct region instead of once per entry. The
-    country side is broadcast only after its size is checked.
+    regions and null regions vanish. The match is first resolved on the
+    distinct region names of ``df`` (a small map, broadcast after a size
+    check), then joined on the plain region column, so the optimiser only
+    infers a cheap ``isnotnull(region)`` filter for the scan. Pass the fact
+    table as ``regions`` when ``df`` is an expensive aggregate: the names
+    then come from a scan of the region column alone instead of a second
+    evaluation of ``df``.
     """
-    dim = broadcast_if_small(country_keys(countries))
-    keyed = df.withColumn("_key", fold_name(region_col))
-    out = keyed.join(dim, "_key", "inner").drop("_key").withColumnRenamed("iso3", country_col)
+    source = df if regions is None else regions
+    mapping = broadcast_if_small(region_country_map(source, countries, region_col))
+    out = df.join(mapping, region_col, "inner").withColumnRenamed("iso3", country_col)
     if not keep_common:
         out = out.drop("country_common")
     return out

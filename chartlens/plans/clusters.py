@@ -101,7 +101,7 @@ def dominant_clusters(
         F.sum("streams").alias("streams")
     )
     best = argmax_per_group(sums, ["year", "region"], "streams", "prediction")
-    return join_countries(best.select("year", "region", "prediction"), countries).select(
+    return join_countries(best.select("year", "region", "prediction"), countries, regions=charts).select(
         "year", "region", "country", "prediction"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.folding import DUCKDB_FOLD as _FOLD
 from chartlens.functions.folding import fold_name
-from chartlens.operators.lookup import country_keys
+from chartlens.operators.lookup import country_keys, folded_key
 from chartlens.session import broadcast_if_small
 
 
@@ -37,14 +37,14 @@ def fold_region_names(charts: DataFrame, countries: DataFrame) -> DataFrame:
 def country_lookup(charts: DataFrame, countries: DataFrame) -> DataFrame:
     """Each region with every country row whose folded common name equals
     the folded region, and the region's entry count."""
-    vols = region_volumes(charts).withColumn("_key", fold_name("region"))
+    vols = region_volumes(charts).withColumn("_key", folded_key("region"))
     dim = broadcast_if_small(country_keys(countries))
     return vols.join(dim, "_key").select("region", "country_common", "iso3", "entries")
 
 
 def unmatched_regions(charts: DataFrame, countries: DataFrame) -> DataFrame:
     """Regions that match no country after folding, with their volume."""
-    vols = region_volumes(charts).withColumn("folded", fold_name("region"))
+    vols = region_volumes(charts).withColumn("folded", folded_key("region"))
     dim = broadcast_if_small(country_keys(countries).select(F.col("_key").alias("folded")).distinct())
     return vols.join(dim, "folded", "left_anti").select("region", "folded", "entries", "streams")
 
@@ -56,8 +56,8 @@ def ambiguous_country_keys(charts: DataFrame, countries: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("countries"), F.sort_array(F.collect_list("iso3")).alias("iso3_codes")
     ).filter(F.col("countries") >= 2)
     regions = (
-        charts.filter(F.col("region").isNotNull()).select("region").distinct()
-        .withColumn("_key", fold_name("region"))
+        charts.select("region").filter(F.col("region").isNotNull()).distinct()
+        .withColumn("_key", folded_key("region"))
     )
     matched = regions.join(broadcast_if_small(keys.select("_key")), "_key").groupBy("_key").agg(
         F.sort_array(F.collect_set("region")).alias("regions")
