@@ -18,7 +18,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FIT_PARTITIONS = 8
 
 
 def _dot(a: Column, b: Column) -> Column:
@@ -37,17 +36,20 @@ def fit_kmeans(
     seed: int = 1,
     max_iter: int = 20,
     tol: float = 1e-4,
-    partitions: int = FIT_PARTITIONS,
+    partitions: int | None = None,
 ) -> tuple[KMeansModel, DataFrame]:
     """Fit k-means on ``profiles`` and return (model, vectors).
 
     k-means also depends on how points are split into partitions, so the
-    points are hash-partitioned by ``key`` into a fixed number of
-    partitions and sorted within them: repeated fits on the same data give
-    the same clusters. The vectors are persisted (memory and disk) for the
-    iterations; the caller unpersists them when done.
+    points are hash-partitioned by ``key`` into ``partitions`` partitions
+    (default: the session's shuffle partition count, so the fit scales with
+    the cluster's configuration) and sorted within them: repeated fits with
+    the same settings give the same clusters. The vectors are persisted
+    (memory and disk) for the iterations; the caller unpersists them.
     """
     vec = VectorAssembler(inputCols=list(features), outputCol="features").transform(profiles)
+    if partitions is None:
+        partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     vec = vec.select(key, *features, "features").repartition(partitions, key).sortWithinPartitions(key)
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="prediction")
