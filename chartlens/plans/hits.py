@@ -21,11 +21,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlens.functions.stats import Z_95, confidence_interval
 from chartlens.plans.clusters import cluster_year_stats, interval_count
 from chartlens.operators.frames import DUCKDB_FIXED_ASSIGNMENT, year_grid
 from chartlens.schema import FIRST_YEAR, HIT_FEATURES, LAST_YEAR
 
-Z_95 = 1.96
 
 
 def hit_profiles(
@@ -46,11 +46,8 @@ def hit_profiles(
         F.stddev_samp("mean").alias("_sd"),
         F.first("_n").alias("_n"),
     )
-    half = F.when(F.col("_n") > 0, F.lit(Z_95) * F.col("_sd") / F.sqrt(F.col("_n").cast("double")))
-    banded = g.select(
-        "feature", "year", "median",
-        (F.col("median") - half).alias("ci_lower"), (F.col("median") + half).alias("ci_upper"),
-    )
+    lower, upper = confidence_interval(F.col("median"), F.col("_sd"), F.col("_n"), Z_95)
+    banded = g.select("feature", "year", "median", lower.alias("ci_lower"), upper.alias("ci_upper"))
     grid = year_grid(charts, first, last, features)
     return grid.join(banded, ["feature", "year"], "left").select("feature", "year", "median", "ci_lower", "ci_upper")
 

@@ -106,3 +106,29 @@ def test_market_codes(spark):
 def test_blank_integer_is_null(spark, text):
     df = spark.createDataFrame([(text,)], "v string")
     assert df.select(convert(F.col("v"), T.LongType())).first()[0] is None
+
+
+def test_country_csv_and_flat_reports(spark, tmp_path):
+    from chartlens.sources import csv_files, tables
+
+    # Made-up country rows for the test, with a quoted comma and the code NA.
+    path = tmp_path / "countries.csv"
+    path.write_text(
+        'iso2,iso3,iso_num,country,country_common\n'
+        'NA,NAM,516,Namibia,Namibia\n'
+        'BO,BOL,068,"Bolivia, Plurinational State of",Bolivia\n',
+        encoding="utf-8",
+    )
+    df = tables.countries_csv(spark, str(path))
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows[1] == ("NA", "NAM", "516", "Namibia", "Namibia")
+    assert rows[0][3] == "Bolivia, Plurinational State of"
+    for feature, year in (("af_energy", 2017), ("af_key", 2018)):
+        one = spark.createDataFrame([("r", "c", 0.5)], "region string, country string, score double")
+        csv_files.write_single_report(one, str(tmp_path / "flat" / f"af_map-{feature}-{year}"), ["region"])
+    back = csv_files.read_flat_reports(
+        spark, str(tmp_path / "flat" / "*"), r"af_map-([a-z_]+)-(\d{4})/", ["feature", "year"],
+        "region string, country string, score double",
+    )
+    got = sorted((r.feature, r.year, r.score) for r in back.collect())
+    assert got == [("af_energy", "2017", 0.5), ("af_key", "2018", 0.5)]
