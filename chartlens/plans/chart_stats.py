@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chartlens.functions.markets import market_codes
 from chartlens.operators.frames import duckdb_unpivot as _unpivot
 from chartlens.operators.frames import in_years, with_year
+from chartlens.operators.quantiles import exact_median
 from chartlens.operators.runs import consecutive_runs
 from chartlens.schema import AUDIO_FEATURES as _AUDIO
 from chartlens.schema import FIRST_YEAR, LAST_YEAR
@@ -212,7 +213,8 @@ def title_collisions(charts: DataFrame) -> DataFrame:
 
 def release_year_profiles(charts: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per release year and feature: number of tracks, mean and exact median
-    of the per-track mean features (each track at its earliest release)."""
+    of the per-track mean features (each track at its earliest release).
+    The median is computed with bounded memory per group."""
     base = charts.filter(F.col("track_id").isNotNull() & F.col("release_date").isNotNull())
     tracks = base.groupBy("track_id").agg(
         F.min("release_date").alias("release_date"), *[F.avg(f).alias(f) for f in features]
@@ -220,21 +222,22 @@ def release_year_profiles(charts: DataFrame, features: Sequence[str]) -> DataFra
     long = tracks.select(F.year("release_date").cast("int").alias("release_year"), *features).unpivot(
         ["release_year"], list(features), "feature", "value"
     )
-    return long.groupBy("release_year", "feature").agg(
-        F.count(F.lit(1)).alias("tracks"), F.avg("value").alias("mean"), F.median("value").alias("median")
-    )
+    g = long.groupBy("release_year", "feature").agg(F.count(F.lit(1)).alias("tracks"), F.avg("value").alias("mean"))
+    med = exact_median(long, ["release_year", "feature"], "value")
+    return g.join(med, ["release_year", "feature"], "left").select("release_year", "feature", "tracks", "mean", "median")
 
 
 def yearly_feature_medians(charts: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per year and feature over all entries: exact median, sample standard
-    deviation and entry count."""
+    deviation and entry count. A group is a whole year of entries, so the
+    median brackets the middle ranks instead of holding every value."""
     base = with_year(charts.filter(F.col("date").isNotNull()).select("date", *features))
     long = base.select("year", *features).unpivot(["year"], list(features), "feature", "value")
-    return long.groupBy("year", "feature").agg(
-        F.median("value").alias("median"),
-        F.stddev_samp("value").alias("stddev"),
-        F.count(F.lit(1)).alias("entries"),
+    g = long.groupBy("year", "feature").agg(
+        F.stddev_samp("value").alias("stddev"), F.count(F.lit(1)).alias("entries")
     )
+    med = exact_median(long, ["year", "feature"], "value")
+    return g.join(med, ["year", "feature"], "left").select("year", "feature", "median", "stddev", "entries")
 
 
 def feature_stream_correlation(charts: DataFrame, features: Sequence[str]) -> DataFrame:

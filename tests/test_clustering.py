@@ -116,3 +116,20 @@ def test_fixed_points_share_clusters(spark):
     for r in pairs:
         by_point.setdefault((r.x, r.y), set()).add(r.prediction)
     assert all(len(v) == 1 for v in by_point.values())
+
+
+def test_exact_median_matches_numpy(spark):
+    from chartlens.operators.quantiles import exact_median
+
+    rng = np.random.default_rng(7)
+    rows = []
+    for g, n in (("a", 1), ("b", 2), ("c", 1001), ("d", 5000)):
+        for v in rng.integers(0, 50, n) if g == "d" else rng.normal(0, 1, n):
+            rows.append((g, float(v)))
+    rows.append(("e", None))
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy=100).collect()}
+    for g in "abcd":
+        vals = [v for k, v in rows if k == g]
+        assert got[g] == pytest.approx(float(np.median(vals)))
+    assert got["e"] is None

@@ -124,3 +124,43 @@ def test_feature_model_matches_least_squares(charts):
     for r in rows:
         if r.feature in coef:
             assert r.coefficient == pytest.approx(coef[r.feature], rel=1e-4, abs=1e-6)
+
+
+def test_kmeans_k_sweep_laws(spark, small_dir):
+    rows = sorted(jobs.kmeans_k_sweep(spark, small_dir).collect(), key=lambda r: r.k)
+    assert [r.k for r in rows] == list(range(2, 11))
+    for r in rows:
+        assert 1 <= r.clusters <= r.k
+        assert r.silhouette is None or -1.0 <= r.silhouette <= 1.0
+
+
+def test_fit_quality_matches_brute_force_silhouette(spark, small_dir, charts):
+    from chartlens.operators import clustering
+    from chartlens.operators.profiles import attach_assignment, title_profiles
+    from chartlens.schema import CLUSTER_FEATURES
+
+    assignment, quality = clusters.cluster_titles(charts, 5)
+    points = attach_assignment(title_profiles(charts, CLUSTER_FEATURES), assignment).collect()
+    x = np.array([[r[f] for f in CLUSTER_FEATURES] for r in points])
+    lab = np.array([r.prediction for r in points])
+    s = []
+    for i in range(len(x)):
+        d = ((x - x[i]) ** 2).sum(axis=1)
+        own = lab == lab[i]
+        if own.sum() == 1:
+            s.append(0.0)
+            continue
+        a = d[own].sum() / (own.sum() - 1)
+        b = min(d[lab == c].mean() for c in set(lab) if c != lab[i])
+        s.append(0.0 if a == b else (b - a) / max(a, b))
+    assert quality.first().silhouette == pytest.approx(float(np.mean(s)), rel=1e-9)
+    assert clustering is not None
+
+
+def test_feature_labels_cover_every_column(spark, small_dir):
+    rows = {r.field: r for r in jobs.feature_labels(spark, small_dir).collect()}
+    assert len(rows) == 29
+    assert rows["streams"].label == "Listening count" and rows["title"].label == "Title"
+    assert (rows["af_loudness"].lo, rows["af_loudness"].hi) == (-60.0, 3.0)
+    assert (rows["af_mode"].lo, rows["af_mode"].hi) == (0.0, 1.0)
+    assert rows["id"].lo is None and rows["id"].label == "Identifier"
