@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartlens.functions.markets import market_codes
 from chartlens.operators.frames import duckdb_unpivot as _unpivot
-from chartlens.operators.frames import in_years, with_year
+from chartlens.operators.frames import with_year
 from chartlens.operators.quantiles import exact_median
 from chartlens.operators.runs import consecutive_runs
 from chartlens.schema import AUDIO_FEATURES as _AUDIO
@@ -53,7 +53,6 @@ def region_year_pivot(charts: DataFrame, first: int = FIRST_YEAR, last: int = LA
         F.sum(F.when(F.col("year") == y, F.col("streams"))).alias(f"streams_{y}") for y in years
     ]
     g = base.groupBy("region").agg(*cols)
-    total = F.lit(None).cast("bigint")
     parts = [F.col(f"streams_{y}") for y in years]
     total = F.when(F.coalesce(*parts).isNull(), F.lit(None).cast("bigint")).otherwise(
         sum((F.coalesce(p, F.lit(0)) for p in parts[1:]), F.coalesce(parts[0], F.lit(0)))
@@ -258,11 +257,6 @@ def feature_stream_correlation(charts: DataFrame, features: Sequence[str]) -> Da
     return g.select("year", "feature", "titles", r.alias("correlation"))
 
 
-def top_years(charts: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
-    """Entries of years ``first..last`` with a ``year`` column."""
-    return in_years(charts, first, last)
-
-
 def preview_rows(charts: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows by id, then date, region, chart, rank, title and
     track_id (nulls first). ``orderBy`` + ``limit`` runs as a distributed

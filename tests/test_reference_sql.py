@@ -71,7 +71,7 @@ CASES = {
 }
 
 # Exact where no two rows tie on the ordering key; the odd tables hold
-# such ties on purpose (rows the contract calls interchangeable).
+# such ties on purpose (rows that are interchangeable by definition).
 TIE_SENSITIVE = {
     "top_entries_per_region_year": (jobs.top_entries_per_region_year, trends.TOP_ENTRIES_PER_REGION_YEAR_SQL),
     "preview_rows": (jobs.preview_rows, chart_stats.PREVIEW_ROWS_SQL),
