@@ -48,15 +48,16 @@ def join_countries(
 
     A region matching several country rows gives one row each; unmatched
     regions and null regions vanish. The match is first resolved on the
-    distinct region names of ``df`` (a small map, broadcast after a size
-    check), then joined on the plain region column, so the optimiser only
-    infers a cheap ``isnotnull(region)`` filter for the scan. Pass the fact
+    distinct region names of ``df`` (a small map; adaptive execution
+    broadcasts it after measuring it, or falls back to a shuffle join),
+    then joined on the plain region column, so the optimiser only infers a
+    cheap ``isnotnull(region)`` filter for the scan. Pass the fact
     table as ``regions`` when ``df`` is an expensive aggregate: the names
     then come from a scan of the region column alone instead of a second
     evaluation of ``df``.
     """
     source = df if regions is None else regions
-    mapping = broadcast_if_small(region_country_map(source, countries, region_col))
+    mapping = region_country_map(source, countries, region_col)
     out = df.join(mapping, region_col, "inner").withColumnRenamed("iso3", country_col)
     if not keep_common:
         out = out.drop("country_common")

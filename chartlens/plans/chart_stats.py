@@ -17,6 +17,7 @@ from chartlens.operators.frames import duckdb_unpivot as _unpivot
 from chartlens.operators.frames import with_year
 from chartlens.operators.quantiles import exact_median
 from chartlens.operators.runs import consecutive_runs
+from chartlens.session import broadcast_if_small
 from chartlens.schema import AUDIO_FEATURES as _AUDIO
 from chartlens.schema import FIRST_YEAR, LAST_YEAR
 from chartlens.schema import HIT_FEATURES as _HIT
@@ -194,7 +195,7 @@ def market_reach(charts: DataFrame, countries: DataFrame) -> DataFrame:
         F.sum("streams").alias("streams"),
     )
     codes = countries.groupBy(F.col("iso2").alias("code")).agg(F.min("iso3").alias("iso3"))
-    return g.join(F.broadcast(codes), "code", "left").select("code", "tracks", "entries", "streams", "iso3")
+    return g.join(broadcast_if_small(codes), "code", "left").select("code", "tracks", "entries", "streams", "iso3")
 
 
 def title_collisions(charts: DataFrame) -> DataFrame:

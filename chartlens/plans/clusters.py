@@ -23,6 +23,7 @@ from chartlens.operators.lookup import join_countries
 from chartlens.operators.profiles import attach_assignment, title_profiles
 from chartlens.operators.ranking import argmax_per_group, duckdb_top_entries, top_entries
 from chartlens.plans.success import duckdb_scaled_profiles
+from chartlens.session import broadcast_if_small
 from chartlens.schema import CLUSTER_FEATURES, FIRST_YEAR, HIT_FEATURES, LAST_YEAR, TOP_N
 
 
@@ -126,7 +127,7 @@ def cluster_map_layer(dominant: DataFrame, countries: DataFrame) -> DataFrame:
     per_code = dominant.groupBy("year", F.col("country").alias("code")).agg(
         F.min(F.struct("region", "prediction")).alias("_first")
     )
-    joined = per_code.join(F.broadcast(names), per_code.code == names.iso3, "left")
+    joined = per_code.join(broadcast_if_small(names), per_code.code == names.iso3, "left")
     return joined.select(
         "year", "code", "name", F.col("_first.prediction").cast("string").alias("category")
     )

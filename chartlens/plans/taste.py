@@ -143,6 +143,7 @@ def heavy_hitter_titles(charts: DataFrame, min_share: float = 0.001) -> DataFram
     base = with_year(charts.filter(F.col("date").isNotNull() & F.col("title").isNotNull()))
     per_title = base.groupBy("year", "title").agg(F.sum("streams").alias("streams"))
     totals = base.groupBy("year").agg(F.sum("streams").alias("_total"))
+    # One row per calendar year: bounded by the calendar, not by the data.
     j = per_title.join(F.broadcast(totals), "year")
     share = F.col("streams") / F.col("_total")
     return j.select("year", "title", "streams", share.alias("share")).filter(F.col("share") >= min_share)

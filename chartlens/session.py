@@ -51,9 +51,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Hint a broadcast only when the side is proven small.
 
-    Counts the rows (the side is a dimension or an aggregate, so this is
-    cheap) and returns ``F.broadcast(df)`` under ``max_rows``; above it the
-    plain DataFrame is returned and the planner picks a shuffle join.
+    Meant for stored dimension tables (a scan, no shuffle): counts at most
+    ``max_rows + 1`` rows and returns ``F.broadcast(df)`` under the bound;
+    above it the plain DataFrame is returned and the planner picks a
+    shuffle join. Derived sides (aggregates) are left to adaptive
+    execution, which measures them at runtime instead.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
