@@ -9,6 +9,7 @@ shared checkpoint folder of the session (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ from chartlens.session import fresh_path, work_path
 from chartlens.sources import tables
 from chartlens.sources.ingest import cast_failures, ingest_charts as _ingest
 
+log = logging.getLogger(__name__)
+
 # Cluster counts of the two clusterings: fine-grained taste clusters for the
 # country maps, five broad clusters for the hit profiles.
 TASTE_CLUSTERS = 10000
@@ -98,7 +101,11 @@ def feature_stream_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_titles(spark: SparkSession, data_dir: str, k: int = TASTE_CLUSTERS) -> DataFrame:
-    assignment, _ = clusters.cluster_titles(_charts(spark, data_dir), k)
+    """One (title, prediction) row per title; the fit's squared-Euclidean
+    silhouette and cluster count are reported in the log."""
+    assignment, quality_row = clusters.cluster_titles(_charts(spark, data_dir), k)
+    q = quality_row.first()
+    log.info("k-means k=%d: %d clusters, silhouette %s", k, q["clusters"], q["silhouette"])
     return assignment
 
 
