@@ -1,7 +1,8 @@
 """A hand-computed case: ten chart entries whose results are worked out by
 hand. Exercises repeated songs in a top list, ties broken by id, a lone
 region scaling to 0, a non-country region setting a bound before it drops
-out, title collisions, and years without entries."""
+out, title collisions, and years without entries. The rows are made up for
+the test."""
 
 import datetime as dt
 
