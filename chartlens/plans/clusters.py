@@ -58,24 +58,34 @@ def cluster_titles(
 
 
 def kmeans_k_sweep(
-    charts: DataFrame, ks: Sequence[int] = range(2, 11), features: Sequence[str] = CLUSTER_FEATURES
+    charts: DataFrame,
+    ks: Sequence[int] = range(2, 11),
+    features: Sequence[str] = CLUSTER_FEATURES,
+    parallel_fits: int = 4,
 ) -> DataFrame:
-    """(k, clusters, silhouette) for k-means fits over a range of k."""
+    """(k, clusters, silhouette) for k-means fits over a range of k.
+
+    The scaled profiles are checkpointed once and shared by every fit. Each
+    fit is a chain of small jobs coordinated by the driver, so up to
+    ``parallel_fits`` fits run at the same time from a thread pool and keep
+    the executors busy; every fit stays deterministic.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from chartlens.session import cut_lineage
 
     profiles = cut_lineage(title_profiles(charts, features))
-    out = None
-    for k in ks:
+
+    def fit(k: int) -> tuple:
         model, vectors = clustering.fit_kmeans(profiles, features, k)
-        labelled = cut_lineage(
-            model.transform(vectors).select(*features, F.col("prediction").cast("int").alias("prediction"))
-        )
+        labelled = model.transform(vectors).select(*features, F.col("prediction").cast("int").alias("prediction"))
+        row = clustering.silhouette(labelled, features).first()
         vectors.unpersist()
-        q = clustering.silhouette(labelled, features).select(
-            F.lit(k).cast("int").alias("k"), F.col("clusters").cast("int").alias("clusters"), "silhouette"
-        )
-        out = q if out is None else out.unionByName(q)
-    return out
+        return (int(k), int(row["clusters"]), row["silhouette"])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(list(ks))))) as pool:
+        rows = list(pool.map(fit, list(ks)))
+    return charts.sparkSession.createDataFrame(rows, "k int, clusters int, silhouette double")
 
 
 def top_labelled(
