@@ -62,6 +62,10 @@ def yoy_trend_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.yoy_trend_change(regional_trends(spark, data_dir))
 
 
+def country_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.country_trend_slopes(regional_trends(spark, data_dir))
+
+
 def country_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.country_trend_report(regional_trends(spark, data_dir), _countries(spark, data_dir))
 

@@ -14,6 +14,7 @@ CASES = {
     "trend_map_layer": (jobs.trend_map_layer, trends.TREND_MAP_LAYER_SQL),
     "yoy_trend_change": (jobs.yoy_trend_change, trends.YOY_TREND_CHANGE_SQL),
     "country_trend_report": (jobs.country_trend_report, trends.COUNTRY_TREND_REPORT_SQL),
+    "country_trend_slopes": (jobs.country_trend_slopes, trends.COUNTRY_TREND_SLOPES_SQL),
     "region_feature_means": (jobs.region_feature_means, trends.REGION_FEATURE_MEANS_SQL),
     "success_curves": (jobs.success_curves, success.SUCCESS_CURVES_SQL),
     "success_curves_binned": (jobs.success_curves_binned, success.SUCCESS_CURVES_BINNED_SQL),
