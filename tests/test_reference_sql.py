@@ -98,10 +98,12 @@ def test_small_tables_match_sql(spark, small_dir, name):
     assert_same(job(spark, small_dir), sql, small_dir)
 
 
-def test_ingest_matches_sql(spark, small_dir):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_ingest_matches_sql(spark, request, which):
     """Dates compared as day numbers: the raw text holds year 0."""
     from pyspark.sql import functions as F
 
+    small_dir = request.getfixturevalue(which)
     df = jobs.ingest_charts(spark, small_dir)
     raw_types = df.dtypes
     df = df.select(*[F.unix_date(c).alias(c) if t == "date" else F.col(c) for c, t in df.dtypes])
