@@ -94,3 +94,22 @@ def test_sliding_windows_cover_each_row_days_times(spark, small_dir, days):
     total = counted.agg(F.sum("streams")).first()[0]
     windows = feed.sliding_track_streams(latest, days)
     assert windows.agg(F.sum("streams")).first()[0] == days * total
+
+
+def test_daily_totals_changelog_survives_restarts(spark, small_dir):
+    folder, src = _split_feed(spark, small_dir, 5)
+    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for upto in (1, 3, 5):
+        _stage(folder, upto, staged)
+        stream = feed.daily_totals_stream(feed.feed_stream(spark, staged, "*.parquet", max_files_per_trigger=2))
+        feed.run_to_log(stream, f"{work}/log", f"{work}/checkpoint")
+    merged = feed.read_log(
+        spark, f"{work}/log", ["chart_date", "region", "chart"], ["chart_date", "region", "chart", "entries", "_sum", "_known"]
+    )
+    got = feed.daily_totals_from_changes(merged)
+    latest = feed.latest_versions(src.filter(feed.on_time()))
+    expected = latest.groupBy("chart_date", "region", "chart").agg(
+        F.count_distinct("entry_id").alias("entries"), F.sum("streams").alias("streams")
+    )
+    assert rows_of(got) == rows_of(expected.select(*got.columns))
