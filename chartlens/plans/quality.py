@@ -63,13 +63,27 @@ def dedupe_entries(charts: DataFrame) -> DataFrame:
 
 def rank_consistency(charts: DataFrame) -> DataFrame:
     """Entries whose rank differs from 1 + the number of rows of the same
-    chart day with strictly more streams."""
+    chart day with strictly more streams.
+
+    Rows are first counted per (chart day, streams) with map-side
+    combining, and the running count runs over those distinct values, so a
+    chart day holding many repeated rows never ranks its raw rows in one
+    task; the expected rank is joined back to the entries.
+    """
+    day = ["region", "chart", "date"]
     base = charts.filter(F.col("date").isNotNull())
-    w = Window.partitionBy("region", "chart", "date").orderBy(F.desc("streams"))
-    ranked = base.withColumn("expected", F.rank().over(w).cast("bigint"))
-    return ranked.filter(~F.col("rank").eqNullSafe(F.col("expected"))).select(
-        "id", "region", "chart", "date", "track_id", "streams", "rank", "expected"
+    counts = base.groupBy(*day, "streams").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*day).orderBy(F.desc("streams")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(*day, "streams", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("bigint").alias("expected"))
+    b = base.alias("b")
+    r = ranks.alias("r")
+    cond = [F.col(f"b.{c}").eqNullSafe(F.col(f"r.{c}")) for c in (*day, "streams")]
+    joined = b.join(r, cond, "inner")
+    out = joined.select(
+        *[F.col(f"b.{c}").alias(c) for c in ("id", "region", "chart", "date", "track_id", "streams", "rank")],
+        F.col("r.expected").alias("expected"),
     )
+    return out.filter(~F.col("rank").eqNullSafe(F.col("expected")))
 
 
 def trend_recompute(charts: DataFrame) -> DataFrame:

@@ -36,25 +36,24 @@ def country_taste_similarity(
     charts: DataFrame, n: int = TOP_N, first: int = FIRST_YEAR, last: int = LAST_YEAR
 ) -> DataFrame:
     """(year, region_a, region_b, shared, jaccard) over the distinct titles
-    of each region's top ``n`` entries."""
-    top = _top(charts, n, first, last)
-    regions = top.filter(F.col("region").isNotNull()).select("year", "region").distinct()
-    sets = top.filter(F.col("title").isNotNull() & F.col("region").isNotNull()).select("year", "region", "title").distinct()
-    sizes = sets.groupBy("year", "region").agg(F.count(F.lit(1)).alias("size"))
-    sa = sets.select("year", "title", F.col("region").alias("region_a"))
-    sb = sets.select("year", "title", F.col("region").alias("region_b"))
-    shared = (
-        sa.join(sb, ["year", "title"]).filter(F.col("region_a") < F.col("region_b"))
-        .groupBy("year", "region_a", "region_b").agg(F.count(F.lit(1)).alias("shared"))
+    of each region's top ``n`` entries.
+
+    Each region-year's title set has at most ``n`` members (it comes from
+    the group-limited top list), so the sets are collected per region-year
+    and compared pairwise with array intersections: only the output's
+    region pairs are ever formed.
+    """
+    top = _top(charts, n, first, last).filter(F.col("region").isNotNull())
+    sets = top.groupBy("year", "region").agg(
+        F.collect_set(F.when(F.col("title").isNotNull(), F.col("title"))).alias("titles")
     )
-    pairs = _region_pairs(regions).join(shared, ["year", "region_a", "region_b"], "left")
-    za = sizes.select("year", F.col("region").alias("region_a"), F.col("size").alias("size_a"))
-    zb = sizes.select("year", F.col("region").alias("region_b"), F.col("size").alias("size_b"))
-    full = pairs.join(za, ["year", "region_a"], "left").join(zb, ["year", "region_b"], "left")
-    s = F.coalesce(F.col("shared"), F.lit(0)).cast("bigint")
-    union = F.coalesce(F.col("size_a"), F.lit(0)) + F.coalesce(F.col("size_b"), F.lit(0)) - s
-    jac = F.when(union == 0, F.lit(None).cast("double")).otherwise(s / union)
-    return full.select("year", "region_a", "region_b", s.alias("shared"), jac.alias("jaccard"))
+    a = sets.select("year", F.col("region").alias("region_a"), F.col("titles").alias("ta"))
+    b = sets.select("year", F.col("region").alias("region_b"), F.col("titles").alias("tb"))
+    pairs = a.join(b, "year").filter(F.col("region_a") < F.col("region_b"))
+    shared = F.size(F.array_intersect("ta", "tb")).cast("bigint")
+    union = F.size("ta") + F.size("tb") - shared
+    jac = F.when(union == 0, F.lit(None).cast("double")).otherwise(shared / union)
+    return pairs.select("year", "region_a", "region_b", shared.alias("shared"), jac.alias("jaccard"))
 
 
 def taste_components(
