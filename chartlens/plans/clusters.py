@@ -34,14 +34,19 @@ def fixed_title_assignment(charts: DataFrame, k: int = 5) -> DataFrame:
 
 
 def cluster_titles(
-    charts: DataFrame, k: int, features: Sequence[str] = CLUSTER_FEATURES, seed: int = 1
+    charts: DataFrame,
+    k: int,
+    features: Sequence[str] = CLUSTER_FEATURES,
+    seed: int = 1,
+    min_silhouette: float | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Fit k-means on the scaled title profiles.
 
     Returns (assignment, quality): one (title, prediction) row per title,
     and one row with the squared-Euclidean silhouette and cluster count.
     The assignment is checkpointed to the shared folder so later reports
-    never refit, even after losing executors.
+    never refit, even after losing executors. With ``min_silhouette`` the
+    fit is rejected (ValueError) unless its silhouette exceeds that value.
     """
     from chartlens.session import cut_lineage
 
@@ -54,6 +59,10 @@ def cluster_titles(
     vectors.unpersist()
     assignment = labelled.select("title", "prediction")
     quality = clustering.silhouette(labelled, features)
+    if min_silhouette is not None:
+        score = quality.first()["silhouette"]
+        if score is None or score <= min_silhouette:
+            raise ValueError(f"k-means fit with k={k} has silhouette {score}, not above {min_silhouette}")
     return assignment, quality
 
 

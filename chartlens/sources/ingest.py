@@ -105,6 +105,7 @@ class IngestResult:
     table: DataFrame
     audit: DataFrame
     preview: DataFrame
+    raw_preview: DataFrame
     quarantine: DataFrame | None
 
 
@@ -143,11 +144,13 @@ def ingest_charts(raw: DataFrame, table_path: str, quarantine_path: str | None =
     table = spark.read.parquet(table_path)
     counts = audit(raw, table)
     first = preview(table)
+    raw_first = repair_header(raw).orderBy(F.asc_nulls_first("id"), *[F.asc_nulls_first(c) for c in ("date", "region", "chart", "rank", "title", "track_id")]).limit(5)
     if log.isEnabledFor(logging.INFO):
         log.info("ingest counts: %s", counts.first().asDict())
-        for row in first.collect():
-            log.info("sample row: %s", row.asDict())
-    return IngestResult(table=table, audit=counts, preview=first, quarantine=q)
+        for label, rows in (("raw", raw_first), ("typed", first)):
+            for row in rows.collect():
+                log.info("%s sample row: %s", label, row.asDict())
+    return IngestResult(table=table, audit=counts, preview=first, raw_preview=raw_first, quarantine=q)
 
 
 # Reference SQL (DuckDB) of the ingest rules over the chart_raw view.

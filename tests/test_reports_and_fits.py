@@ -164,3 +164,10 @@ def test_feature_labels_cover_every_column(spark, small_dir):
     assert (rows["af_loudness"].lo, rows["af_loudness"].hi) == (-60.0, 3.0)
     assert (rows["af_mode"].lo, rows["af_mode"].hi) == (0.0, 1.0)
     assert rows["id"].lo is None and rows["id"].label == "Identifier"
+
+
+def test_silhouette_gate(charts):
+    with pytest.raises(ValueError):
+        clusters.cluster_titles(charts, 5, min_silhouette=1.0)
+    assignment, _ = clusters.cluster_titles(charts, 5, min_silhouette=-1.0)
+    assert assignment.count() > 0
