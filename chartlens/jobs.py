@@ -13,6 +13,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlens import __version__
+
 from chartlens.plans import chart_stats, clusters, countries as country_plans, hits, model, quality, success, taste, trends
 from chartlens.operators.profiles import title_profiles, title_rollup as _title_rollup
 from chartlens.schema import AUDIO_FEATURES, CLUSTER_FEATURES, HIT_FEATURES
@@ -42,9 +44,11 @@ def _fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """A stable output folder for job ``name`` on the tables of ``data_dir``,
-    below the shared checkpoint folder."""
+    below the shared checkpoint folder. The library version is part of the
+    name, so a stream never resumes from a checkpoint whose state layout an
+    older version wrote."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    return work_path(spark, "chartlens", f"{name}-{tag}")
+    return work_path(spark, "chartlens", f"{name}-{tag}-v{__version__}")
 
 
 # Regional trends and derived layers
