@@ -1,6 +1,5 @@
 import math
 import os
-import shutil
 import tempfile
 
 import duckdb
@@ -32,9 +31,6 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "shared"))
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "shared", "rdd"))
-    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    archive = shutil.make_archive(os.path.join(scratch, "chartlens"), "zip", repo, "chartlens")
-    session.sparkContext.addPyFile(archive)
     yield session
     session.stop()
 
