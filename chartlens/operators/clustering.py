@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,6 +56,26 @@ def fit_kmeans(
     return km.fit(vec), vec
 
 
+def one_cluster_per_point(profiles: DataFrame, features: Sequence[str], k: int) -> DataFrame | None:
+    """The exact k-means solution when there are at most ``k`` distinct
+    points: every distinct point is its own centre (cost 0), which is also
+    what k-means|| converges to, since it then takes every distinct point
+    as a candidate centre. Returns ``profiles`` with a ``prediction`` column
+    (clusters numbered 0.. in point order), or None when there are more
+    than ``k`` distinct points and a fit is needed.
+
+    Only the distinct points, at most ``k`` of them, are numbered in one
+    ordered window and broadcast back: a proven size bound.
+    """
+    points = profiles.select(*features).distinct()
+    if points.limit(k + 1).count() > k:
+        return None
+    numbered = points.withColumn(
+        "prediction", (F.row_number().over(Window.orderBy(*features)) - 1).cast("int")
+    )
+    return profiles.join(F.broadcast(numbered), list(features))
+
+
 def assign(model: KMeansModel, vectors: DataFrame, key: str = "title") -> DataFrame:
     """(key, prediction) for every point: its nearest centre."""
     return model.transform(vectors).select(key, F.col("prediction").cast("int").alias("prediction"))

@@ -50,13 +50,17 @@ def cluster_titles(
     """
     from chartlens.session import cut_lineage
 
-    profiles = title_profiles(charts, features)
-    model, vectors = clustering.fit_kmeans(profiles, features, k, seed=seed)
-    labelled = model.transform(vectors).select(
-        "title", *features, F.col("prediction").cast("int").alias("prediction")
-    )
-    labelled = cut_lineage(labelled)
-    vectors.unpersist()
+    profiles = cut_lineage(title_profiles(charts, features))
+    labelled = clustering.one_cluster_per_point(profiles, features, k)
+    if labelled is None:
+        model, vectors = clustering.fit_kmeans(profiles, features, k, seed=seed)
+        labelled = model.transform(vectors).select(
+            "title", *features, F.col("prediction").cast("int").alias("prediction")
+        )
+        labelled = cut_lineage(labelled)
+        vectors.unpersist()
+    else:
+        labelled = cut_lineage(labelled)
     assignment = labelled.select("title", "prediction")
     quality = clustering.silhouette(labelled, features)
     if min_silhouette is not None:
