@@ -37,19 +37,25 @@ def fit_kmeans(
     max_iter: int = 20,
     tol: float = 1e-4,
     partitions: int | None = None,
+    points_per_partition: int = 50_000,
 ) -> tuple[KMeansModel, DataFrame]:
     """Fit k-means on ``profiles`` and return (model, vectors).
 
     k-means also depends on how points are split into partitions, so the
     points are hash-partitioned by ``key`` into ``partitions`` partitions
-    (default: the session's shuffle partition count, so the fit scales with
-    the cluster's configuration) and sorted within them: repeated fits with
-    the same settings give the same clusters. The vectors are persisted
-    (memory and disk) for the iterations; the caller unpersists them.
+    and sorted within them: repeated fits with the same settings give the
+    same clusters. By default the count follows the data, one partition
+    per ``points_per_partition`` points, capped by the session's shuffle
+    partition count: every Lloyd iteration is one job, and tiny tasks
+    would cost more in scheduling than in distance computations. The
+    vectors are persisted (memory and disk) for the iterations; the caller
+    unpersists them.
     """
     vec = VectorAssembler(inputCols=list(features), outputCol="features").transform(profiles)
     if partitions is None:
-        partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cap = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        points = profiles.count()
+        partitions = max(1, min(cap, -(-points // points_per_partition)))
     vec = vec.select(key, *features, "features").repartition(partitions, key).sortWithinPartitions(key)
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="prediction")
