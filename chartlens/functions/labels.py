@@ -64,3 +64,18 @@ def label_column(field: Column | str) -> Column:
         pairs += [F.lit(k), F.lit(v)]
     fallback = F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, 2, 1 << 20))
     return F.coalesce(F.try_element_at(F.create_map(*pairs), c), fallback)
+
+
+def caption_column(field: Column | str) -> Column:
+    """Column expression: a report caption, the display label followed by
+    the display range when the column has one, e.g. ``Loudness (-60 to 3)``."""
+    c = F.col(field) if isinstance(field, str) else field
+    ranges = []
+    for name in COLUMN_RANGES:
+        lo, hi = COLUMN_RANGES[name]
+        ranges += [F.lit(name), F.lit(f"{lo:g} to {hi:g}")]
+    known = F.try_element_at(F.create_map(*ranges), c)
+    unit = F.when(c.startswith("af_"), F.lit("0 to 1"))
+    span = F.coalesce(known, unit)
+    label = label_column(c)
+    return F.when(span.isNull(), label).otherwise(F.format_string("%s (%s)", label, span))

@@ -21,3 +21,11 @@ def test_binary_columns_read_as_text(spark, tmp_path):
     assert dict(df.dtypes)["name"] == "string"
     assert df.first().name == "Abé"
     assert os.path.isdir(path)
+
+
+def test_report_captions(spark):
+    from chartlens.functions.labels import caption_column
+
+    df = spark.createDataFrame([("af_loudness",), ("af_energy",), ("title",), ("duration_ms",)], "field string")
+    got = [r[0] for r in df.select(caption_column("field")).collect()]
+    assert got == ["Loudness (-60 to 3)", "Energy (0 to 1)", "Title", "Duration (0 to 600000)"]
