@@ -55,30 +55,37 @@ def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def regional_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled mean audio feature of each country's top 100 entries, per feature and year."""
     return trends.regional_trends(_charts(spark, data_dir), _countries(spark, data_dir))
 
 
 def trend_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend scores as map layers: one value per feature, year and country code."""
     return trends.trend_map_layer(regional_trends(spark, data_dir), _countries(spark, data_dir))
 
 
 def yoy_trend_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trend score next to the same country's score of the previous year."""
     return trends.yoy_trend_change(regional_trends(spark, data_dir))
 
 
 def country_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and feature, the yearly slope of the trend score."""
     return trends.country_trend_slopes(regional_trends(spark, data_dir))
 
 
 def country_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per country and year: country details and every trend score."""
     return trends.country_trend_report(regional_trends(spark, data_dir), _countries(spark, data_dir))
 
 
 def region_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain and stream-weighted feature means per region and year over all entries."""
     return trends.region_feature_means(_charts(spark, data_dir))
 
 
 def top_entries_per_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most-streamed entries of every region in every year."""
     return trends.top_entries_per_region_year(_charts(spark, data_dir))
 
 
@@ -86,22 +93,27 @@ def top_entries_per_region_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def title_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title: entries, total streams and the mean of every audio feature."""
     return _title_rollup(_charts(spark, data_dir), AUDIO_FEATURES)
 
 
 def title_profiles_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title: the min-max scaled mean features that place it for clustering."""
     return title_profiles(_charts(spark, data_dir), CLUSTER_FEATURES)
 
 
 def success_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total streams at each exact title-level mean value of each trend feature."""
     return success.success_curves(_charts(spark, data_dir))
 
 
 def success_curves_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success curves on fixed-width bins of the title-level mean value."""
     return success.success_curves_binned(_charts(spark, data_dir))
 
 
 def feature_stream_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and feature: correlation of title means with log total streams."""
     return chart_stats.feature_stream_correlation(_charts(spark, data_dir), AUDIO_FEATURES)
 
 
@@ -132,55 +144,67 @@ def cluster_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dominant taste cluster (k-means, k = 10000) per country and year."""
     charts = _charts(spark, data_dir)
     assignment, _ = clusters.cluster_titles(charts, TASTE_CLUSTERS)
     return clusters.dominant_clusters(charts, _countries(spark, data_dir), assignment)
 
 
 def hit_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly median and band of per-cluster feature means from a five-cluster fit."""
     charts = _charts(spark, data_dir)
     assignment, _ = clusters.cluster_titles(charts, HIT_CLUSTERS)
     return hits.hit_profiles(charts, assignment)
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette and cluster count of title clusterings for k from 2 to 10."""
     return clusters.kmeans_k_sweep(_charts(spark, data_dir))
 
 
 def dominant_cluster_given_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dominant cluster per country and year for the fixed title assignment."""
     charts = _charts(spark, data_dir)
     return clusters.dominant_clusters(charts, _countries(spark, data_dir), _fixed(spark, data_dir))
 
 
 def cluster_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dominant clusters as a categorical map layer per year and country code."""
     return clusters.cluster_map_layer(dominant_cluster_given_assignment(spark, data_dir), _countries(spark, data_dir))
 
 
 def cluster_stream_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's share of every region's top-100 streams per year."""
     return clusters.cluster_stream_shares(_charts(spark, data_dir), _fixed(spark, data_dir))
 
 
 def cluster_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles, entries and streams per cluster, and the interval count n."""
     return clusters.cluster_size_summary(_charts(spark, data_dir), _fixed(spark, data_dir))
 
 
 def cluster_year_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and cluster: streams, entries and mean of each hit feature."""
     return clusters.cluster_year_profiles(_charts(spark, data_dir), _fixed(spark, data_dir), HIT_FEATURES)
 
 
 def hit_profiles_given_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit profiles for the fixed title assignment."""
     return hits.hit_profiles(_charts(spark, data_dir), _fixed(spark, data_dir))
 
 
 def hit_interval_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances from the median to each bound of the hit band, for error bars."""
     return hits.hit_interval_offsets(hit_profiles_given_assignment(spark, data_dir))
 
 
 def silhouette_given_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette of the fixed title assignment in scaled feature space."""
     return clusters.silhouette_of_assignment(_charts(spark, data_dir), _fixed(spark, data_dir))
 
 
 def nearest_centroid_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title's nearest centre of the fixed assignment's clusters."""
     return clusters.nearest_centroid_assign(_charts(spark, data_dir), _fixed(spark, data_dir))
 
 
@@ -188,62 +212,77 @@ def nearest_centroid_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streams_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries, streams and distinct titles per region, year and chart."""
     return chart_stats.streams_by_region_year(_charts(spark, data_dir))
 
 
 def streams_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream totals with subtotals per region, year and chart."""
     return chart_stats.streams_rollup(_charts(spark, data_dir))
 
 
 def region_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per region with its streams in each year as columns."""
     return chart_stats.region_year_pivot(_charts(spark, data_dir))
 
 
 def title_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely each title charted per year: regions, entries, streams, days."""
     return chart_stats.title_spread(_charts(spark, data_dir))
 
 
 def explicit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of known streams that come from explicit tracks, per region and year."""
     return chart_stats.explicit_share(_charts(spark, data_dir))
 
 
 def artist_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams per credited artist and year, splitting multi-artist credits."""
     return chart_stats.artist_streams(_charts(spark, data_dir))
 
 
 def days_on_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per track and region chart: days charted, first and last day, peak."""
     return chart_stats.days_on_chart(_charts(spark, data_dir))
 
 
 def longest_chart_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive chart days per track and region chart."""
     return chart_stats.longest_chart_run(_charts(spark, data_dir))
 
 
 def debut_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from a track's release to its first chart day."""
     return chart_stats.debut_lag(_charts(spark, data_dir))
 
 
 def market_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest and most markets each track is listed in."""
     return chart_stats.market_counts(_charts(spark, data_dir))
 
 
 def market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market code: tracks, entries and streams, linked to the country table."""
     return chart_stats.market_reach(_charts(spark, data_dir), _countries(spark, data_dir))
 
 
 def title_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles shared by several tracks, which merge songs keyed by title."""
     return chart_stats.title_collisions(_charts(spark, data_dir))
 
 
 def release_year_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median audio features of charted tracks by release year."""
     return chart_stats.release_year_profiles(_charts(spark, data_dir), AUDIO_FEATURES)
 
 
 def yearly_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and standard deviation of each hit feature per year."""
     return chart_stats.yearly_feature_medians(_charts(spark, data_dir), HIT_FEATURES)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five chart entries by id, as a sample."""
     return chart_stats.preview_rows(_charts(spark, data_dir))
 
 
@@ -251,14 +290,17 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_day_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness of every chart day: entries, distinct ranks, full or not."""
     return quality.chart_day_sizes(_charts(spark, data_dir))
 
 
 def chart_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days without a chart between each region chart's first and last day."""
     return quality.chart_gaps(_charts(spark, data_dir))
 
 
 def duplicate_entry_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry ids with several rows and how many distinct rows share them."""
     return quality.duplicate_entry_ids(_charts(spark, data_dir))
 
 
@@ -270,22 +312,27 @@ def dedupe_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries whose rank disagrees with their position by streams."""
     return quality.rank_consistency(_charts(spark, data_dir))
 
 
 def trend_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry's movement recomputed from the previous day's chart."""
     return quality.trend_recompute(_charts(spark, data_dir))
 
 
 def feature_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, maximum and zero count of every numeric column."""
     return quality.feature_bounds(_charts(spark, data_dir))
 
 
 def feature_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside each feature's documented display range."""
     return quality.feature_range_violations(_charts(spark, data_dir))
 
 
 def feature_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display label and range of every chart column."""
     return quality.feature_labels(_charts(spark, data_dir))
 
 
@@ -293,18 +340,22 @@ def feature_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folded matching key of every region and country name."""
     return country_plans.fold_region_names(_charts(spark, data_dir), _countries(spark, data_dir))
 
 
 def country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region with the countries whose folded names match it."""
     return country_plans.country_lookup(_charts(spark, data_dir), _countries(spark, data_dir))
 
 
 def unmatched_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions that match no country, with their volume."""
     return country_plans.unmatched_regions(_charts(spark, data_dir), _countries(spark, data_dir))
 
 
 def ambiguous_country_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folded keys shared by several countries, with the regions using them."""
     return country_plans.ambiguous_country_keys(_charts(spark, data_dir), _countries(spark, data_dir))
 
 
@@ -312,30 +363,37 @@ def ambiguous_country_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_taste_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-100 title overlap (shared, Jaccard) of every region pair per year."""
     return taste.country_taste_similarity(_charts(spark, data_dir))
 
 
 def taste_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of regions linked by similar top-100 taste, per year."""
     return taste.taste_components(_charts(spark, data_dir))
 
 
 def global_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each region's top-100 streams going to titles in the global top 100."""
     return taste.global_overlap(_charts(spark, data_dir))
 
 
 def taste_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated track overlap of every region pair per year (theta sketches)."""
     return taste.taste_similarity_approx(_charts(spark, data_dir))
 
 
 def distinct_tracks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct tracks per region and year (HyperLogLog)."""
     return taste.distinct_tracks_approx(_charts(spark, data_dir))
 
 
 def streams_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate stream percentiles per region and year."""
     return taste.streams_quantiles_approx(_charts(spark, data_dir))
 
 
 def heavy_hitter_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles carrying at least 0.1% of a year's streams."""
     return taste.heavy_hitter_titles(_charts(spark, data_dir))
 
 
@@ -364,10 +422,12 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def success_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear model of log title streams on audio features, features ranked."""
     return model.success_feature_model(_charts(spark, data_dir))
 
 
 def raw_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: missing values, failed conversions and NaN values."""
     return cast_failures(tables.chart_raw(spark, data_dir))
 
 
