@@ -414,10 +414,14 @@ def ingest_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw, written, dropped and repeated row counts of an ingest run,
+    counted after reading the written table back."""
     return _ingest_run(spark, data_dir).audit
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows an ingest run drops, written beside the typed table with
+    the reason (missing, unparsable or zero streams)."""
     return _ingest_run(spark, data_dir).quarantine
 
 
