@@ -136,12 +136,13 @@ def heavy_hitter_titles(charts: DataFrame, min_share: float = 0.001) -> DataFram
     """(year, title, streams, share) for titles carrying at least
     ``min_share`` of a year's streams.
 
-    Exact: per-(year, title) sums are combined map-side before the shuffle
-    (one pass, bounded memory per task), then compared with the year total.
+    Exact, in one pass over the entries: per-(year, title) sums are combined
+    map-side before the shuffle, and the year totals are summed from those
+    per-title sums rather than from a second scan.
     """
     base = with_year(charts.filter(F.col("date").isNotNull() & F.col("title").isNotNull()))
     per_title = base.groupBy("year", "title").agg(F.sum("streams").alias("streams"))
-    totals = base.groupBy("year").agg(F.sum("streams").alias("_total"))
+    totals = per_title.groupBy("year").agg(F.sum("streams").alias("_total"))
     # One row per calendar year: bounded by the calendar, not by the data.
     j = per_title.join(F.broadcast(totals), "year")
     share = F.col("streams") / F.col("_total")

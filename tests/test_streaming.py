@@ -113,3 +113,24 @@ def test_daily_totals_changelog_survives_restarts(spark, small_dir):
         F.count_distinct("entry_id").alias("entries"), F.sum("streams").alias("streams")
     )
     assert rows_of(got) == rows_of(expected.select(*got.columns))
+
+
+def test_feed_laws_on_odd_tables(spark, odd_dir):
+    from chartlens.streaming import feed_jobs
+
+    src = spark.read.parquet(os.path.join(odd_dir, "chart_feed.parquet"))
+    latest = feed_jobs.feed_latest_rows(spark, odd_dir)
+    assert latest.count() == latest.select("entry_id").distinct().count() == src.select("entry_id").distinct().count()
+    newest = src.groupBy("entry_id").agg(F.max(F.struct("received_at", "delivery_id")).alias("m"))
+    joined = latest.join(newest, "entry_id")
+    assert joined.filter(
+        (F.col("received_at") != F.col("m.received_at")) | (F.col("delivery_id") != F.col("m.delivery_id"))
+    ).count() == 0
+    top = feed_jobs.feed_running_top10(spark, odd_dir)
+    assert top.groupBy("chart_date", "region", "chart").agg(F.max("position").alias("p")).filter("p > 10").count() == 0
+    w = Window.partitionBy("chart_date", "region", "chart").orderBy("position")
+    assert top.withColumn("_prev", F.lag("streams").over(w)).filter(F.col("_prev") < F.col("streams")).count() == 0
+    upserted = feed_jobs.feed_upsert_entries(spark, odd_dir)
+    charts = spark.read.parquet(os.path.join(odd_dir, "chart_entries.parquet"))
+    new_ids = latest.join(charts.select(F.col("id").alias("entry_id")), "entry_id", "left_anti").count()
+    assert upserted.count() == charts.count() + new_ids
