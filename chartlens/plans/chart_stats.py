@@ -89,15 +89,21 @@ def explicit_share(charts: DataFrame) -> DataFrame:
 
 def artist_streams(charts: DataFrame) -> DataFrame:
     """Streams per credited artist and year. A credit ``A, B`` gives each
-    artist the full streams of the row; a name credited twice counts once."""
+    artist the full streams of the row; a name credited twice counts once.
+
+    Rows are first summed per (credit text, year, track), so each distinct
+    credit is split once rather than once per entry.
+    """
     base = with_year(charts.filter(F.col("date").isNotNull() & F.col("artist").isNotNull()))
-    names = F.array_distinct(
-        F.filter(F.transform(F.split("artist", ","), lambda s: F.trim(s)), lambda s: s != "")
+    per_credit = base.groupBy("artist", "year", "track_id").agg(
+        F.sum("streams").alias("streams"), F.count(F.lit(1)).alias("entries")
     )
-    exploded = base.select("year", "streams", "track_id", F.explode(names).alias("artist"))
-    return exploded.groupBy("artist", "year").agg(
+    parts = F.transform(F.split("artist", ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    names = F.array_distinct(F.filter(parts, lambda x: x != ""))
+    exploded = per_credit.select("year", "track_id", "streams", "entries", F.explode(names).alias("name"))
+    return exploded.groupBy(F.col("name").alias("artist"), "year").agg(
         F.sum("streams").alias("streams"),
-        F.count(F.lit(1)).alias("entries"),
+        F.sum("entries").alias("entries"),
         F.count_distinct("track_id").alias("tracks"),
     )
 
@@ -163,15 +169,16 @@ def debut_lag(charts: DataFrame) -> DataFrame:
 
 def market_counts(charts: DataFrame) -> DataFrame:
     """Per track: fewest and most distinct market codes over its rows and
-    how many distinct list texts were seen."""
+    how many distinct list texts were seen. Each distinct (track, list)
+    pair is parsed once."""
     base = charts.filter(F.col("track_id").isNotNull() & F.col("available_markets").isNotNull())
+    lists = base.select("track_id", "available_markets").distinct()
     n = F.size(F.array_distinct(market_codes("available_markets")))
-    g = base.select("track_id", "available_markets", n.alias("n")).groupBy("track_id").agg(
+    return lists.select("track_id", n.alias("n")).groupBy("track_id").agg(
         F.min("n").cast("int").alias("min_markets"),
         F.max("n").cast("int").alias("max_markets"),
-        F.count_distinct("available_markets").alias("lists"),
+        F.count(F.lit(1)).alias("lists"),
     )
-    return g
 
 
 def market_reach(charts: DataFrame, countries: DataFrame) -> DataFrame:
