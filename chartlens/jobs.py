@@ -400,17 +400,18 @@ def heavy_hitter_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ingest
 
 
-def _ingest_run(spark: SparkSession, data_dir: str):
+def _ingest_run(spark: SparkSession, data_dir: str, with_quarantine: bool = True):
     """One ingest run into its own new folder below the shared folder, so a
     returned (lazy) result never reads files a later run replaces."""
     out = fresh_path(spark, "chartlens/ingest")
-    return _ingest(tables.chart_raw(spark, data_dir), f"{out}/chart_entries", f"{out}/quarantine")
+    quarantine_path = f"{out}/quarantine" if with_quarantine else None
+    return _ingest(tables.chart_raw(spark, data_dir), f"{out}/chart_entries", quarantine_path)
 
 
 def ingest_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Converts chart_raw, writes the typed table (and the quarantined rows
-    beside it) and returns the table read back."""
-    return _ingest_run(spark, data_dir).table
+    """Converts chart_raw, overwrites the typed table, reports row counts and
+    sample rows, and returns the table read back."""
+    return _ingest_run(spark, data_dir, with_quarantine=False).table
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,10 +131,13 @@ def audit(raw: DataFrame, written: DataFrame) -> DataFrame:
     )
 
 
-def ingest_charts(raw: DataFrame, table_path: str, quarantine_path: str | None = None) -> IngestResult:
+def ingest_charts(
+    raw: DataFrame, table_path: str, quarantine_path: str | None = None, report: bool = True
+) -> IngestResult:
     """Convert ``raw`` and overwrite the Parquet chart table at ``table_path``
-    (and the dropped rows at ``quarantine_path``), then read it back, count
-    and preview it."""
+    (and the dropped rows at ``quarantine_path``), then read it back. With
+    ``report``, the raw and written row counts and five sample rows before
+    and after conversion are logged; the full audit is returned lazily."""
     spark = raw.sparkSession
     typed_charts(raw).write.mode("overwrite").parquet(table_path)
     q = None
@@ -144,10 +147,12 @@ def ingest_charts(raw: DataFrame, table_path: str, quarantine_path: str | None =
     table = spark.read.parquet(table_path)
     counts = audit(raw, table)
     first = preview(table)
-    raw_first = repair_header(raw).orderBy(F.asc_nulls_first("id"), *[F.asc_nulls_first(c) for c in ("date", "region", "chart", "rank", "title", "track_id")]).limit(5)
-    if log.isEnabledFor(logging.INFO):
-        log.info("ingest counts: %s", counts.first().asDict())
-        for label, rows in (("raw", raw_first), ("typed", first)):
+    raw_first = repair_header(raw).orderBy(
+        *[F.asc_nulls_first(c) for c in ("id", "date", "region", "chart", "rank", "title", "track_id")]
+    ).limit(5)
+    if report:
+        log.info("ingest: %d raw rows, %d written rows", raw.count(), table.count())
+        for label, rows in (("raw", raw_first), ("written", first)):
             for row in rows.collect():
                 log.info("%s sample row: %s", label, row.asDict())
     return IngestResult(table=table, audit=counts, preview=first, raw_preview=raw_first, quarantine=q)
