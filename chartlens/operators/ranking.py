@@ -31,9 +31,21 @@ def top_n_per_group(
     return df.withColumn(position_col, F.row_number().over(w)).filter(F.col(position_col) <= n)
 
 
-def top_entries(df: DataFrame, group_cols: Sequence[str], n: int, position_col: str = "position") -> DataFrame:
-    """The ``n`` most-streamed entries per group, ties to the smaller id."""
-    return top_n_per_group(df, group_cols, [F.desc("streams"), F.asc("id")], n, position_col)
+def top_entries(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    n: int,
+    position_col: str = "position",
+    tie_break: Sequence[str] = (),
+) -> DataFrame:
+    """The ``n`` most-streamed entries per group, ties to the smaller id.
+
+    Rows equal in streams and id are interchangeable; ``tie_break`` names the
+    columns (ascending, nulls first) that then decide, so that a result that
+    depends on them is the same on every run.
+    """
+    order = [F.desc("streams"), F.asc("id"), *[F.asc_nulls_first(c) for c in tie_break]]
+    return top_n_per_group(df, group_cols, order, n, position_col)
 
 
 def argmax_per_group(
@@ -45,7 +57,9 @@ def argmax_per_group(
     return ranked.drop("_pick")
 
 
-def duckdb_top_entries(n: int, first: int | None, last: int | None, columns: str = "*") -> str:
+def duckdb_top_entries(
+    n: int, first: int | None, last: int | None, columns: str = "*", tie_break: Sequence[str] = ("title",)
+) -> str:
     """DuckDB: rows of chart_entries with ``year`` and ``rn`` (position by
     streams descending, ties to the smaller id) kept up to ``n`` per
     (year, region)."""
@@ -55,6 +69,8 @@ def duckdb_top_entries(n: int, first: int | None, last: int | None, columns: str
         where = f"date >= DATE '{first}-01-01' AND date < DATE '{last + 1}-01-01'"
     return (
         f"(SELECT * FROM (SELECT {columns}, CAST(year(date) AS INTEGER) AS year, "
-        f"row_number() OVER (PARTITION BY year(date), region ORDER BY streams DESC, id) AS rn "
+        f"row_number() OVER (PARTITION BY year(date), region ORDER BY streams DESC, id"
+        + "".join(f", {c} NULLS FIRST" for c in tie_break)
+        + ") AS rn "
         f"FROM chart_entries WHERE {where}) WHERE rn <= {n})"
     )

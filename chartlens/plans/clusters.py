@@ -106,7 +106,7 @@ def top_labelled(
 ) -> DataFrame:
     """Each region's top ``n`` entries per year, labelled with their cluster."""
     base = in_years(charts.select("id", "title", "date", "region", "streams"), first, last)
-    top = top_entries(base, ["year", "region"], n)
+    top = top_entries(base, ["year", "region"], n, tie_break=["title"])
     return attach_assignment(top, assignment)
 
 

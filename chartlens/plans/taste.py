@@ -22,7 +22,7 @@ SIMILAR_JACCARD = 0.25
 
 def _top(charts: DataFrame, n: int, first: int, last: int) -> DataFrame:
     base = in_years(charts.select("id", "title", "date", "region", "streams"), first, last)
-    return top_entries(base, ["year", "region"], n)
+    return top_entries(base, ["year", "region"], n, tie_break=["title"])
 
 
 def _region_pairs(regions: DataFrame) -> DataFrame:
