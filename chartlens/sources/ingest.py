@@ -147,13 +147,13 @@ def ingest_charts(
     table = spark.read.parquet(table_path)
     counts = audit(raw, table)
     first = preview(table)
-    raw_first = repair_header(raw).orderBy(
-        *[F.asc_nulls_first(c) for c in ("id", "date", "region", "chart", "rank", "title", "track_id")]
-    ).limit(5)
+    raw_first = preview(repair_header(raw))
     if report:
+        # Any five rows serve as a sample here; a plain limit reads only a
+        # few rows, unlike the ordered preview returned for inspection.
         log.info("ingest: %d raw rows, %d written rows", raw.count(), table.count())
-        for label, rows in (("raw", raw_first), ("written", first)):
-            for row in rows.collect():
+        for label, rows in (("raw", repair_header(raw)), ("written", table)):
+            for row in rows.limit(5).collect():
                 log.info("%s sample row: %s", label, row.asDict())
     return IngestResult(table=table, audit=counts, preview=first, raw_preview=raw_first, quarantine=q)
 
