@@ -1,0 +1 @@
+"""Analyses and reports built from the operators, one module per theme."""

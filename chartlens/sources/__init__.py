@@ -1,0 +1 @@
+"""Table readers, raw-to-typed ingest and CSV report files."""

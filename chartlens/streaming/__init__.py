@@ -1,0 +1 @@
+"""Structured Streaming over the chart delivery feed, and its jobs."""
