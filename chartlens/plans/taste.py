@@ -87,6 +87,7 @@ def global_overlap(
         .select("year", "title").distinct().withColumn("_in", F.lit(True))
     )
     others = top.filter(~F.col("region").eqNullSafe(F.lit(global_region)))
+    # At most n titles per year (one region's top list): bounded by construction.
     j = others.join(F.broadcast(glob), ["year", "title"], "left")
     g = j.groupBy("year", "region").agg(
         F.sum("streams").alias("streams"),
