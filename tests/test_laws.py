@@ -58,3 +58,28 @@ def test_hit_band_offsets_are_equal(spark, small_dir):
     for r in jobs.hit_interval_offsets(spark, small_dir).collect():
         if r.minus is not None:
             assert r.minus == pytest.approx(r.plus)
+
+
+def test_connected_components_match_breadth_first_search(spark):
+    import random
+
+    from chartlens.operators.graph import connected_components
+
+    rng = random.Random(5)
+    nodes = [f"r{i:02d}" for i in range(40)]
+    edges = {tuple(sorted(rng.sample(nodes, 2))) for _ in range(30)}
+    nd = spark.createDataFrame([(1, n) for n in nodes], "year int, region string")
+    ed = spark.createDataFrame([(1, a, b) for a, b in edges], "year int, src string, dst string")
+    got = {r.region: (r.component, r.size) for r in connected_components(nd, ed, ["year"], "region").collect()}
+    adj = {n: set() for n in nodes}
+    for a, b in edges:
+        adj[a].add(b)
+        adj[b].add(a)
+    for n in nodes:
+        seen, todo = {n}, [n]
+        while todo:
+            for m in adj[todo.pop()]:
+                if m not in seen:
+                    seen.add(m)
+                    todo.append(m)
+        assert got[n] == (min(seen), len(seen))
