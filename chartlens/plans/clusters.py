@@ -33,12 +33,21 @@ def fixed_title_assignment(charts: DataFrame, k: int = 5) -> DataFrame:
     return charts.select("title").distinct().select("title", fixed_assignment("title", k).alias("prediction"))
 
 
+def scaled_profiles(charts: DataFrame, features: Sequence[str] = CLUSTER_FEATURES) -> DataFrame:
+    """The scaled title profiles, checkpointed to the shared folder so that
+    several fits reuse them without re-aggregating the entries."""
+    from chartlens.session import cut_lineage
+
+    return cut_lineage(title_profiles(charts, features))
+
+
 def cluster_titles(
     charts: DataFrame,
     k: int,
     features: Sequence[str] = CLUSTER_FEATURES,
     seed: int = 1,
     min_silhouette: float | None = None,
+    profiles: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Fit k-means on the scaled title profiles.
 
@@ -47,10 +56,13 @@ def cluster_titles(
     The assignment is checkpointed to the shared folder so later reports
     never refit, even after losing executors. With ``min_silhouette`` the
     fit is rejected (ValueError) unless its silhouette exceeds that value.
+    Pass ``profiles`` (from :func:`scaled_profiles`) to share one profile
+    table between several fits.
     """
     from chartlens.session import cut_lineage
 
-    profiles = cut_lineage(title_profiles(charts, features))
+    if profiles is None:
+        profiles = scaled_profiles(charts, features)
     labelled = clustering.one_cluster_per_point(profiles, features, k)
     if labelled is None:
         model, vectors = clustering.fit_kmeans(profiles, features, k, seed=seed)
