@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.llm.batches import text_slices
+from chartlens.llm.edits import edit_texts, keyed_texts
 from chartlens.session import cut_lineage
 from chartlens.sources.tables import read_table
 
@@ -252,43 +253,32 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     return salted.groupBy("bucket", "salt").applyInArrow(search, SPANS)
 
 
-def _without(text: bytes, spans: list[dict] | None) -> tuple[int, int, bytes]:
+def _without(text: bytes, spans: list[dict] | None, keep_layout: bool) -> tuple[bytes, int, int]:
     words = text.split()
     if not spans:
-        return len(words), 0, b" ".join(words)
+        return text if keep_layout else b" ".join(words), len(words), 0
     edges = np.zeros(len(words) + 1, dtype=np.int64)
     np.add.at(edges, [s["first"] for s in spans], 1)
     np.add.at(edges, [s["last"] for s in spans], -1)
     gone = np.cumsum(edges[:-1]) > 0
-    return len(words), int(gone.sum()), b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g])
+    return b" ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g]), len(words), int(gone.sum())
 
 
-def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept) for every row of ``docs``.
+def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS, keep_layout: bool = False) -> DataFrame:
+    """``docs`` with the words of each ``text`` that no repeated window covers, ``n_words`` and ``n_removed``.
 
-    ``kept`` has the words that no repeated window covers, joined by one
-    space. Words are runs without ASCII white space; a null text has none. Rows
-    without a doc_id are kept whole and repeat nothing; rows with the same
-    doc_id repeat nothing of each other.
+    Kept words are joined by one space; with ``keep_layout``, texts that lose
+    nothing stay as they are. Words are runs without ASCII white space. Null
+    texts stay null and have none. Rows without a doc_id are kept whole and
+    repeat nothing; rows with the same doc_id repeat nothing of each other.
+    Other columns stay.
     """
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.crc32("text").alias("text_key"))
-    spans = repeated_spans(keyed.filter("doc_id is not null and text is not null"), size)
-    by_doc = spans.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            texts = batch.column("text").cast(pa.binary()).to_numpy(zero_copy_only=False)
-            rows = [_without(t or b"", s) for t, s in zip(texts, batch.column("spans").to_pylist(), strict=True)]
-            n_words, n_removed, kept = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
-                 pa.array(kept, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
-
-    return keyed.join(by_doc, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept string")
+    notes = repeated_spans(keyed_texts(docs), size).groupBy("doc_id", "text_key").agg(
+        F.collect_list(F.struct("first", "last")).alias("note"))
+    return edit_texts(docs, notes, lambda text, spans: _without(text, spans, keep_layout), ["n_words", "n_removed"])
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from every document, and a digest of those kept."""
-    found = remove_repeats(read_table(spark, data_dir, "documents"))
-    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    found = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

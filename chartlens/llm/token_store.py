@@ -16,6 +16,7 @@ from __future__ import annotations
 import io
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,14 +27,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlens.llm.batches import text_slices
-from chartlens.llm.word_ids import encoder, vocabulary_path
+from chartlens.llm.word_ids import encoder, load_tokenizer, vocabulary_path
 from chartlens.session import cut_lineage, fresh_path
 from chartlens.sources.tables import read_table
 
 #: Bits of a hash level for each key that is still without a slot.
 BITS_PER_KEY = 2
-#: Bytes of an id on disk.
-ID_BYTES = 4
+
+
+@dataclass(frozen=True)
+class Store:
+    """Folder, number of index files and numpy type of the ids on disk, the smallest one that holds the vocabulary."""
+
+    path: str
+    parts: int
+    id_type: str
+
 
 PLACE = "doc_id long, shard int, first long, n_tokens long, start long"
 
@@ -95,7 +104,7 @@ def _write(path: str, name: str, chunks: Iterator[bytes]) -> None:
     files.move(part, f"{folder}/{name}")
 
 
-def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> DataFrame:
+def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_type: str) -> DataFrame:
     """Write the id files in ascending doc_id order; return each document's place (``PLACE``)."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +114,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> DataFr
             nonlocal first
             for batch in text_slices(batches):
                 ids, bounds = encoder(tokenizer).encode(batch.column("text"))
-                yield np.insert(ids, bounds[1:], end_id).astype("<u4").tobytes()
+                yield np.insert(ids, bounds[1:], end_id).astype(id_type).tobytes()
                 sizes = np.diff(bounds) + 1
                 firsts = first + np.cumsum(sizes) - sizes
                 first += int(sizes.sum())
@@ -152,11 +161,11 @@ def _index_part(parts: int):
     return F.pmod(F.xxhash64("doc_id"), F.lit(parts))
 
 
-def find(keys: DataFrame, path: str, parts: int) -> DataFrame:
+def find(keys: DataFrame, store: Store) -> DataFrame:
     """Places of the documents whose ``doc_id`` is in ``keys``; unknown keys give no row."""
 
     def look_up(part: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        files, folder = _filesystem(path)
+        files, folder = _filesystem(store.path)
         name = f"{folder}/index-{part[0]:05d}.npz"
         if files.get_file_info(name).type == fs.FileType.NotFound:
             return pd.DataFrame({c.split()[0]: [] for c in PLACE.split(", ")})
@@ -173,21 +182,22 @@ def find(keys: DataFrame, path: str, parts: int) -> DataFrame:
         return pd.DataFrame({"doc_id": np.repeat(rows["doc_id"].to_numpy()[known], copies)} | found)
 
     wanted = keys.select(F.col("doc_id").cast("long").alias("doc_id")).filter(F.col("doc_id").isNotNull()).distinct()
-    return wanted.withColumn("_part", _index_part(parts)).groupBy("_part").applyInPandas(look_up, PLACE)
+    return wanted.withColumn("_part", _index_part(store.parts)).groupBy("_part").applyInPandas(look_up, PLACE)
 
 
-def read_ids(places: DataFrame, path: str) -> DataFrame:
-    """(doc_id, start, ids) from the id files; ``ids`` as the little-endian bytes on disk."""
+def read_ids(places: DataFrame, store: Store) -> DataFrame:
+    """(doc_id, start, ids) from the id files; ``ids`` as little-endian unsigned 32-bit integers."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = _filesystem(path)
+        files, folder = _filesystem(store.path)
+        size = np.dtype(store.id_type).itemsize
         shard, source = None, None
         for batch in batches:
             payload = []
             for at, first, n in zip(*(batch.column(c).to_pylist() for c in ("shard", "first", "n_tokens")), strict=True):
                 if at != shard:
                     shard, source = at, files.open_input_file(f"{folder}/ids-{at:05d}.bin")
-                payload.append(source.read_at(n * ID_BYTES, first * ID_BYTES))
+                payload.append(np.frombuffer(source.read_at(n * size, first * size), store.id_type).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("start"), pa.array(payload, pa.binary())],
                 names=["doc_id", "start", "ids"])
@@ -196,25 +206,24 @@ def read_ids(places: DataFrame, path: str) -> DataFrame:
     return near.mapInArrow(read, "doc_id long, start long, ids binary")
 
 
-def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> int:
-    """Write a store of all documents to a new folder ``path``; return its number of index files.
+def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> Store:
+    """Write a store of all documents to a new folder ``path``.
 
-    A null or empty text has the end id alone. Documents with the same key
-    are all found under it.
+    A null or empty text has the end id alone. Documents with the same key are
+    all found under it, and those without a key are stored but not found.
     """
     files, folder = _filesystem(path)
     files.create_dir(folder, recursive=True)
-    places = write_ids(docs, path, tokenizer, end_id)
+    id_type = "<u2" if load_tokenizer(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
+    places = write_ids(docs, path, tokenizer, end_id, id_type)
     parts = max(1, places.select("shard").distinct().count())
     write_index(places, path, parts)
-    return parts
+    return Store(path, parts, id_type)
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents' token ids and read every document back by its key."""
     docs = read_table(spark, data_dir, "documents")
-    path = fresh_path(spark, "token-store")
-    parts = write_store(docs, path, vocabulary_path())
-    ids = read_ids(find(docs, path, parts), path)
-    return ids.select("doc_id", "start", (F.octet_length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
-                      F.crc32("ids").alias("ids_crc32"))
+    store = write_store(docs, fresh_path(spark, "token-store"), vocabulary_path())
+    return read_ids(find(docs, store), store).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
