@@ -34,6 +34,8 @@ LEXICON_WORDS = 3000
 NGRAM_SLOTS = 1 << 15
 NGRAM_SIZES = (1, 2, 3, 4)
 UNDETERMINED = "und"
+#: Text that is labelled at a time; a word's features take about a hundred times its bytes.
+SLICE_BYTES = 1_000_000
 
 
 def has_letter(word: str) -> bool:
@@ -217,7 +219,7 @@ def identify(model: Model):
     @F.arrow_udf("lang_pred string, score double")
     def language(texts: pa.Array) -> pa.Array:
         parts = []
-        for batch in text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])]):
+        for batch in text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])], max_bytes=SLICE_BYTES):
             names, scores = identify_texts(model, batch.column("text"))
             parts.append(pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"]))
         return pa.concat_arrays(parts)

@@ -181,7 +181,7 @@ def _pack(docs: DataFrame, size: int, common: np.ndarray, buckets: int) -> DataF
             first = first - words.firsts[row]
             lengths = last - words.firsts[row] - first + size
             found = []
-            for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True):
+            for a, b in zip(cuts, [*cuts[1:], len(order)], strict=False):
                 own = order[a:b]
                 repeated = bucket[own[0]] < 0
                 payload = lengths[own].astype("<i8").tobytes() if repeated else b"\n".join([strings[i] for i in own.tolist()])

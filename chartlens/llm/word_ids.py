@@ -49,7 +49,7 @@ class WordEncoder:
     dropped before the next batch, which costs time and never changes ids.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         self.tokenizer = load_tokenizer(path)
         self.max_words = max_words
         self.ids: dict[str, bytes] = {}
