@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlens import __version__
-
+from chartlens.functions.folding import register_fold_function
 from chartlens.plans import chart_stats, clusters, countries as country_plans, hits, model, quality, success, taste, trends
 from chartlens.operators.profiles import title_profiles, title_rollup as _title_rollup
 from chartlens.schema import AUDIO_FEATURES, CLUSTER_FEATURES, HIT_FEATURES
@@ -340,7 +340,9 @@ def feature_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Folded matching key of every region and country name."""
+    """Folded matching key of every region and country name; SQL of the
+    session can then call the same folding as ``fold_name``."""
+    register_fold_function(spark)
     return country_plans.fold_region_names(_charts(spark, data_dir), _countries(spark, data_dir))
 
 

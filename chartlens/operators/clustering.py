@@ -15,11 +15,10 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
@@ -44,44 +43,21 @@ def fit_kmeans(
     k-means also depends on how points are split into partitions, so the
     points are hash-partitioned by ``key`` into ``partitions`` partitions
     and sorted within them: repeated fits with the same settings give the
-    same clusters. By default the count follows the data, one partition
-    per ``points_per_partition`` points, capped by the session's shuffle
-    partition count: every Lloyd iteration is one job, and tiny tasks
-    would cost more in scheduling than in distance computations. The
-    vectors are persisted (memory and disk) for the iterations; the caller
-    unpersists them.
+    same clusters. By default the count follows the data alone, one
+    partition per ``points_per_partition`` points: every Lloyd iteration is
+    one job, and tiny tasks would cost more in scheduling than in distance
+    computations. The vectors are persisted (memory and disk) for the
+    iterations; the caller unpersists them.
     """
     vec = VectorAssembler(inputCols=list(features), outputCol="features").transform(profiles)
     if partitions is None:
-        cap = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        points = profiles.count()
-        partitions = max(1, min(cap, -(-points // points_per_partition)))
+        partitions = max(1, -(-profiles.count() // points_per_partition))
     vec = vec.select(key, *features, "features").repartition(partitions, key).sortWithinPartitions(key)
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="prediction")
     return km.fit(vec), vec
 
 
-def one_cluster_per_point(profiles: DataFrame, features: Sequence[str], k: int) -> DataFrame | None:
-    """The exact k-means solution when there are at most ``k`` distinct
-    points: every distinct point is its own centre (cost 0), which is also
-    what k-means|| converges to, since it then takes every distinct point
-    as a candidate centre. Returns ``profiles`` with a ``prediction`` column
-    (clusters numbered 0.. in point order), or None when there are more
-    than ``k`` distinct points and a fit is needed.
-
-    Only the distinct points, at most ``k`` of them, are numbered in one
-    ordered window and broadcast back: a proven size bound.
-    """
-    points = profiles.select(*features).distinct()
-    if points.limit(k + 1).count() > k:
-        return None
-    numbered = points.withColumn(
-        "prediction", (F.row_number().over(Window.orderBy(*features)) - 1).cast("int")
-    )
-    return profiles.join(F.broadcast(numbered), list(features))
-
-
 def assign(model: KMeansModel, vectors: DataFrame, key: str = "title") -> DataFrame:
     """(key, prediction) for every point: its nearest centre."""
     return model.transform(vectors).select(key, F.col("prediction").cast("int").alias("prediction"))

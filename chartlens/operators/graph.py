@@ -18,7 +18,7 @@ from chartlens.session import cut_lineage
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, group_cols: Sequence[str], node_col: str, max_rounds: int = 1000
+    nodes: DataFrame, edges: DataFrame, group_cols: Sequence[str], node_col: str
 ) -> DataFrame:
     """(group_cols, node, component, size): the component of every node is
     the smallest node name reachable from it, within each group.
@@ -32,7 +32,7 @@ def connected_components(
     )
     both = cut_lineage(both.distinct())
     labels = cut_lineage(nodes.select(*g, F.col(node_col).alias("node"), F.col(node_col).alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offers = (
             both.join(labels.select(*g, F.col("node").alias("src"), F.col("label").alias("offer")), [*g, "src"])
             .groupBy(*g, F.col("dst").alias("node"))

@@ -63,16 +63,11 @@ def cluster_titles(
 
     if profiles is None:
         profiles = scaled_profiles(charts, features)
-    labelled = clustering.one_cluster_per_point(profiles, features, k)
-    if labelled is None:
-        model, vectors = clustering.fit_kmeans(profiles, features, k, seed=seed)
-        labelled = model.transform(vectors).select(
-            "title", *features, F.col("prediction").cast("int").alias("prediction")
-        )
-        labelled = cut_lineage(labelled)
-        vectors.unpersist()
-    else:
-        labelled = cut_lineage(labelled)
+    model, vectors = clustering.fit_kmeans(profiles, features, k, seed=seed)
+    labelled = cut_lineage(
+        model.transform(vectors).select("title", *features, F.col("prediction").cast("int").alias("prediction"))
+    )
+    vectors.unpersist()
     assignment = labelled.select("title", "prediction")
     quality = clustering.silhouette(labelled, features)
     if min_silhouette is not None:

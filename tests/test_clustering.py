@@ -135,12 +135,11 @@ def test_exact_median_matches_numpy(spark):
     assert got["e"] is None
 
 
-def test_one_cluster_per_distinct_point_matches_a_fit(spark):
+def test_more_clusters_than_points_give_each_distinct_point_its_own(spark):
     df = spark.createDataFrame(
         [(f"t{i}", float(v), float(w)) for i, (v, w) in enumerate([(0, 0), (0, 0), (1, 5), (3, 3), (3, 3), (9, 1)])],
         "title string, x double, y double",
     )
-    direct = clustering.one_cluster_per_point(df, FEATS, 50)
     model, vectors = clustering.fit_kmeans(df, FEATS, 50)
     fitted = clustering.assign(model, vectors).collect()
     vectors.unpersist()
@@ -151,5 +150,4 @@ def test_one_cluster_per_distinct_point_matches_a_fit(spark):
             groups.setdefault(r.prediction, set()).add(r.title)
         return sorted(sorted(g) for g in groups.values())
 
-    assert partition(direct.collect()) == partition(fitted)
-    assert clustering.one_cluster_per_point(df, FEATS, 3) is None
+    assert partition(fitted) == [["t0", "t1"], ["t2"], ["t3", "t4"], ["t5"]]

@@ -43,7 +43,7 @@ def test_latest_rows_survive_restarts(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for upto in (2, 3, 6):
         _stage(folder, upto, staged)
-        stream = feed.latest_versions(feed.feed_stream(spark, staged, "*.parquet", max_files_per_trigger=1))
+        stream = feed.latest_versions(feed.feed_stream(spark, staged, max_files_per_trigger=1))
         feed.run_to_log(stream, f"{work}/log", f"{work}/checkpoint")
     got = feed.read_log(spark, f"{work}/log", ["entry_id"], FEED_COLUMNS)
     expected = feed.latest_versions(src)
@@ -54,10 +54,10 @@ def test_latest_rows_survive_restarts(spark, odd_dir):
 
 def test_replayed_batch_does_not_double(spark, small_dir):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    stream = feed.late_rows_by_region(feed.feed_stream(spark, small_dir, "chart_feed.parquet"))
+    stream = feed.late_rows_by_region(feed.feed_stream(spark, f"{small_dir}/chart_feed.parquet"))
     feed.run_to_log(stream, f"{work}/log", f"{work}/checkpoint")
     first = rows_of(feed.read_log(spark, f"{work}/log", ["region"], ["region", "rows", "late_rows"]))
-    stream = feed.late_rows_by_region(feed.feed_stream(spark, small_dir, "chart_feed.parquet"))
+    stream = feed.late_rows_by_region(feed.feed_stream(spark, f"{small_dir}/chart_feed.parquet"))
     feed.run_to_log(stream, f"{work}/log", f"{work}/checkpoint")
     again = rows_of(feed.read_log(spark, f"{work}/log", ["region"], ["region", "rows", "late_rows"]))
     assert first == again
@@ -102,7 +102,7 @@ def test_daily_totals_changelog_survives_restarts(spark, small_dir):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for upto in (1, 3, 5):
         _stage(folder, upto, staged)
-        stream = feed.daily_totals_stream(feed.feed_stream(spark, staged, "*.parquet", max_files_per_trigger=2))
+        stream = feed.daily_totals_stream(feed.feed_stream(spark, staged, max_files_per_trigger=2))
         feed.run_to_log(stream, f"{work}/log", f"{work}/checkpoint")
     merged = feed.read_log(
         spark, f"{work}/log", ["chart_date", "region", "chart"], ["chart_date", "region", "chart", "entries", "_sum", "_known"]
@@ -134,3 +134,17 @@ def test_feed_laws_on_odd_tables(spark, odd_dir):
     charts = spark.read.parquet(os.path.join(odd_dir, "chart_entries.parquet"))
     new_ids = latest.join(charts.select(F.col("id").alias("entry_id")), "entry_id", "left_anti").count()
     assert upserted.count() == charts.count() + new_ids
+
+
+def test_hourly_arrivals_count_a_file_read_late(spark, small_dir):
+    folder, src = _split_feed(spark, small_dir, 5)
+    staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.rename(os.path.join(folder, "part02"), os.path.join(folder, "part06"))
+    for part in (1, 3, 4, 5, 6):
+        name = [f for f in os.listdir(os.path.join(folder, f"part{part:02d}")) if f.endswith(".parquet")][0]
+        os.link(os.path.join(folder, f"part{part:02d}", name), os.path.join(staged, f"part{part:02d}.parquet"))
+        stream = feed.hourly_arrivals(feed.feed_stream(spark, staged))
+        feed.run_to_log(stream, f"{work}/log", f"{work}/checkpoint")
+    got = feed.read_log(spark, f"{work}/log", ["window_start"], ["window_start", "rows"])
+    assert got.agg(F.sum("rows")).first()[0] == src.count()
