@@ -128,7 +128,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, n: int = NEIGHBOURS) -> Data
     if not n_rows:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     parts = min(MAX_PARTS, -(-n_rows // PART_ROWS))
-    router = train_router(sample(vectors, "vec_id", n_rows, SAMPLE_ROWS), parts, n)
+    seen = sample(vectors, "vec_id", n_rows, SAMPLE_ROWS)
+    router = train_router(seen, parts, n)
+    home = router.ranked(seen, 1)[:, 0] if len(seen) else np.zeros(0, dtype=np.int64)
 
     def route(visits: int):
         @F.arrow_udf("array<int>")
@@ -137,24 +139,39 @@ def nearest(vectors: DataFrame, queries: DataFrame, n: int = NEIGHBOURS) -> Data
 
         return ranked("embedding")
 
+    @F.arrow_udf("double")
+    def floor(embeddings: pa.Array) -> pa.Array:
+        """A score that n other rows of a query's parts reach for certain: sampled rows do, one of which may be its own."""
+        questions = matrix(embeddings)
+        found = np.full(len(questions), -np.inf)
+        for start in range(0, len(questions) if len(seen) > n else 0, 512):
+            part = questions[start : start + 512]
+            visited = np.zeros((len(part), router.weights.shape[1]), dtype=bool)
+            np.put_along_axis(visited, router.ranked(part, router.visits), True, axis=1)
+            scores = np.where(visited[:, home], part @ seen.T, -np.inf)
+            found[start : start + 512] = np.partition(scores, -n - 1, axis=1)[:, -n - 1]
+        return pa.array(found)
+
     rows = vectors.withColumn("part", route(1)[0])
     # One row for each part, at most MAX_PARTS.
     sizes = {r["part"]: -(-r["count"] // BLOCK_ROWS) for r in rows.groupBy("part").count().collect()}
     blocks = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])
     rows = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("part")]).cast("int"))
-    asked = queries.withColumn("part", F.explode(route(router.visits))).filter(F.map_contains_key(blocks, F.col("part")))
+    asked = queries.withColumn("floor", floor("embedding")).withColumn("part", F.explode(route(router.visits))).filter(F.map_contains_key(blocks, F.col("part")))
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), blocks[F.col("part")] - 1)))
 
     def compare(candidates: pa.Table, wanted: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if candidates.num_rows and wanted.num_rows:
             ids, query_ids = (t.column("vec_id").to_numpy() for t in (candidates, wanted))
+            floors = wanted.column("floor").to_numpy()
             points, questions = matrix(candidates.column("embedding")), matrix(wanted.column("embedding"))
             for start in range(0, len(questions), 512):
                 part = questions[start : start + 512]
                 scores = part @ points.T
                 scores[query_ids[start : start + 512, None] == ids[None, :]] = -np.inf
                 last = np.partition(scores, -min(n, len(ids)), axis=1)[:, -min(n, len(ids))]
+                last = np.maximum(last, floors[start : start + 512])
                 # Rounding may differ between equal vectors, so near ties with the last one are kept and scored again.
                 row, at = np.nonzero((scores >= last[:, None] - 1e-9 * np.abs(last[:, None])) & np.isfinite(scores))
                 found.append((query_ids[start + row], ids[at], (part[row] * points[at]).sum(axis=1)))
