@@ -1,8 +1,8 @@
 """Lenient text-to-type conversion of raw chart values.
 
-The rules do not depend on the session's ANSI setting: every conversion
-first checks the text against the accepted form and only then casts, so a
-malformed value becomes null instead of raising.
+The rules do not depend on the session's ANSI setting: a malformed value
+becomes null instead of raising, and text that a cast would read more
+leniently than the rules is checked first.
 
 - integers: trimmed, optional sign, digits with an optional fraction that is
   truncated toward zero (``'123.0'`` 123, ``'-1.9'`` -1, ``'.5'`` 0); out of
@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _INTEGER = r"^([+-]?)(\d*)(\.\d*)?$"
-_DOUBLE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_DATE = r"^\d{4}(-\d{2}(-\d{2})?)?$"
-_TRUE = ["true", "t", "yes", "y", "1"]
-_FALSE = ["false", "f", "no", "n", "0"]
+# Letters of what the cast reads beyond decimal text: infinity, hexadecimal numbers and type suffixes.
+_NOT_DECIMAL = r"[dDfFxX]"
+_DATE = r"^[\x00-\x20]*\d{4}(-\d{2}(-\d{2})?)?[\x00-\x20]*$"
 
 
 def trimmed(c: Column) -> Column:
@@ -32,31 +31,23 @@ def trimmed(c: Column) -> Column:
 
 
 def to_long(c: Column) -> Column:
+    """Plain integers by a direct cast; only other text is taken apart."""
     t = trimmed(c)
     ok = t.rlike(_INTEGER) & t.rlike(r"[0-9.]")
     whole = F.concat(F.regexp_extract(t, _INTEGER, 1), F.lit("0"), F.regexp_extract(t, _INTEGER, 2))
-    return F.when(ok, whole.try_cast("bigint"))
+    return F.coalesce(c.try_cast("bigint"), F.when(ok, whole.try_cast("bigint")))
 
 
 def to_double(c: Column) -> Column:
-    t = trimmed(c)
-    return (
-        F.when(F.lower(t) == "nan", F.lit(float("nan")))
-        .when(t.rlike(_DOUBLE), t.try_cast("double"))
-    )
+    return F.when(~c.rlike(_NOT_DECIMAL), c.try_cast("double"))
 
 
 def to_boolean(c: Column) -> Column:
-    t = F.lower(trimmed(c))
-    return F.when(t.isin(_TRUE), F.lit(True)).when(t.isin(_FALSE), F.lit(False))
+    return c.try_cast("boolean")
 
 
 def to_date(c: Column) -> Column:
-    t = trimmed(c)
-    full = F.when(F.length(t) == 4, F.concat(t, F.lit("-01-01"))).when(
-        F.length(t) == 7, F.concat(t, F.lit("-01"))
-    ).otherwise(t)
-    return F.when(t.rlike(_DATE), full.try_cast("date"))
+    return F.when(c.rlike(_DATE), c.try_cast("date"))
 
 
 def convert(c: Column, dtype: T.DataType) -> Column:

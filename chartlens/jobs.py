@@ -9,7 +9,6 @@ shared checkpoint folder of the session (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import hashlib
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +21,6 @@ from chartlens.session import fresh_path, work_path
 from chartlens.sources import tables
 from chartlens.sources.ingest import cast_failures, ingest_charts as _ingest
 
-log = logging.getLogger(__name__)
-
 # Cluster counts of the two clusterings: fine-grained taste clusters for the
 # country maps, five broad clusters for the hit profiles.
 TASTE_CLUSTERS = 10000
@@ -121,11 +118,11 @@ def feature_stream_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_titles(spark: SparkSession, data_dir: str, k: int = TASTE_CLUSTERS) -> DataFrame:
-    """One (title, prediction) row per title; the fit's squared-Euclidean
-    silhouette and cluster count are reported in the log."""
+    """One (title, prediction) row per title; prints the fit's
+    squared-Euclidean silhouette and cluster count."""
     assignment, quality_row = clusters.cluster_titles(_charts(spark, data_dir), k)
     q = quality_row.first()
-    log.info("k-means k=%d: %d clusters, silhouette %s", k, q["clusters"], q["silhouette"])
+    print(f"k-means with k = {k}: {q['clusters']} clusters, silhouette {q['silhouette']}")
     return assignment
 
 
@@ -135,9 +132,10 @@ def cluster_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     charts = _charts(spark, data_dir)
+    profiles = clusters.scaled_profiles(charts)
     out = None
     for k in (TASTE_CLUSTERS, HIT_CLUSTERS):
-        _, quality_row = clusters.cluster_titles(charts, k)
+        _, quality_row = clusters.cluster_titles(charts, k, profiles=profiles)
         row = quality_row.select(F.lit(k).cast("int").alias("k"), "clusters", "silhouette")
         out = row if out is None else out.unionByName(row)
     return out
@@ -146,15 +144,13 @@ def cluster_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dominant taste cluster (k-means, k = 10000) per country and year."""
     charts = _charts(spark, data_dir)
-    assignment, _ = clusters.cluster_titles(charts, TASTE_CLUSTERS)
-    return clusters.dominant_clusters(charts, _countries(spark, data_dir), assignment)
+    return clusters.dominant_clusters(charts, _countries(spark, data_dir), clusters.label_titles(charts, TASTE_CLUSTERS))
 
 
 def hit_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly median and band of per-cluster feature means from a five-cluster fit."""
     charts = _charts(spark, data_dir)
-    assignment, _ = clusters.cluster_titles(charts, HIT_CLUSTERS)
-    return hits.hit_profiles(charts, assignment)
+    return hits.hit_profiles(charts, clusters.label_titles(charts, HIT_CLUSTERS))
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,8 @@
 """k-means clustering of feature profiles and its quality measures.
 
-Fitting uses MLlib's ``KMeans`` (k-means|| initialisation, Lloyd iterations
-with broadcast centres). Silhouette and nearest-centre assignment are
-written as DataFrame expressions: the per-cluster statistics are one small
-aggregate (k rows) packed into a single array, and every point is scored
-against that array with higher-order functions, so no pairs of points are
-ever formed and the work stays linear in points x clusters.
+Fitting and the silhouette use MLlib. Nearest-centre assignment is written as
+a DataFrame expression: the centres are packed into one array of k entries and
+every point is compared with it, so no pairs of points are ever formed.
 """
 
 from __future__ import annotations
@@ -14,15 +11,12 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-
-
 def _points(df: DataFrame, features: Sequence[str]) -> Column:
     return F.array(*[F.col(f).cast("double") for f in features])
 
@@ -63,19 +57,6 @@ def assign(model: KMeansModel, vectors: DataFrame, key: str = "title") -> DataFr
     return model.transform(vectors).select(key, F.col("prediction").cast("int").alias("prediction"))
 
 
-def cluster_stats(points: DataFrame, features: Sequence[str], prediction: str = "prediction") -> DataFrame:
-    """One row holding an array of per-cluster (id, size, vector sum, sum of
-    squared norms), i.e. k small structs."""
-    p = points.select(F.col(prediction).alias("c"), _points(points, features).alias("x"))
-    dims = len(features)
-    per = p.groupBy("c").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array(*[F.sum(F.col("x")[i]) for i in range(dims)]).alias("s"),
-        F.sum(_dot(F.col("x"), F.col("x"))).alias("q"),
-    )
-    return per.agg(F.collect_list(F.struct("c", "n", "s", "q")).alias("stats"))
-
-
 def _attach(df: DataFrame, one_row: DataFrame, name: str) -> DataFrame:
     """Attach the single value of a one-row, one-column DataFrame to every
     row as a scalar subquery (evaluated once)."""
@@ -86,38 +67,15 @@ def silhouette(points: DataFrame, features: Sequence[str], prediction: str = "pr
     """Mean squared-Euclidean silhouette of a clustering, and the number of
     clusters; the silhouette is null with fewer than two clusters.
 
-    For a point x and a cluster C with n points, vector sum S and sum of
-    squared norms Q, the summed squared distance is n|x|^2 - 2 x.S + Q.
-    a = that sum over x's own cluster / (n - 1), b = the smallest mean over
-    the other clusters, s = (b - a) / max(a, b), and 0 for a point alone in
-    its cluster or when a = b = 0.
+    A point alone in its cluster scores 0. The evaluator compares each point
+    with one summary per cluster, never with other points.
     """
-    stats = cluster_stats(points, features, prediction)
-    p = points.select(F.col(prediction).alias("own"), _points(points, features).alias("x"))
-    j = _attach(p, stats, "stats").withColumn("xx", _dot(F.col("x"), F.col("x")))
-
-    def total(s: Column) -> Column:
-        return s["n"] * F.col("xx") - 2 * _dot(F.col("x"), s["s"]) + s["q"]
-
-    own = F.filter("stats", lambda s: s["c"] == F.col("own"))[0]
-    others = F.filter("stats", lambda s: s["c"] != F.col("own"))
-    a = F.when(own["n"] > 1, total(own) / (own["n"] - 1))
-    b = F.aggregate(
-        others, F.lit(None).cast("double"),
-        lambda acc, s: F.least(acc, total(s) / s["n"]),
-    )
-    scored = j.select(
-        F.when((own["n"] <= 1) | b.isNull(), F.lit(0.0))
-        .when(a == b, F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
-        .alias("s"),
-        F.size("stats").alias("k"),
-    )
-    out = scored.agg(F.avg("s").alias("silhouette"), F.max("k").cast("bigint").alias("clusters"))
-    return out.select(
-        F.when(F.col("clusters") >= 2, F.col("silhouette")).alias("silhouette"),
-        F.coalesce(F.col("clusters"), F.lit(0).cast("bigint")).alias("clusters"),
-    )
+    clusters = points.select(F.count_distinct(prediction)).first()[0]
+    score = None
+    if clusters >= 2:
+        vectors = VectorAssembler(inputCols=list(features), outputCol="_point").transform(points)
+        score = ClusteringEvaluator(featuresCol="_point", predictionCol=prediction).evaluate(vectors)
+    return points.sparkSession.createDataFrame([(score, clusters)], "silhouette double, clusters bigint")
 
 
 def centres(points: DataFrame, features: Sequence[str], prediction: str = "prediction") -> DataFrame:

@@ -23,7 +23,7 @@ from chartlens.operators.lookup import join_countries
 from chartlens.operators.profiles import attach_assignment, title_profiles
 from chartlens.operators.ranking import argmax_per_group, duckdb_top_entries, top_entries
 from chartlens.plans.success import duckdb_scaled_profiles
-from chartlens.session import broadcast_if_small
+from chartlens.session import broadcast_if_small, cut_lineage
 from chartlens.schema import CLUSTER_FEATURES, FIRST_YEAR, HIT_FEATURES, LAST_YEAR, TOP_N
 
 
@@ -36,31 +36,19 @@ def fixed_title_assignment(charts: DataFrame, k: int = 5) -> DataFrame:
 def scaled_profiles(charts: DataFrame, features: Sequence[str] = CLUSTER_FEATURES) -> DataFrame:
     """The scaled title profiles, checkpointed to the shared folder so that
     several fits reuse them without re-aggregating the entries."""
-    from chartlens.session import cut_lineage
-
     return cut_lineage(title_profiles(charts, features))
 
 
-def cluster_titles(
-    charts: DataFrame,
-    k: int,
-    features: Sequence[str] = CLUSTER_FEATURES,
-    seed: int = 1,
-    min_silhouette: float | None = None,
-    profiles: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Fit k-means on the scaled title profiles.
-
-    Returns (assignment, quality): one (title, prediction) row per title,
-    and one row with the squared-Euclidean silhouette and cluster count.
-    The assignment is checkpointed to the shared folder so later reports
-    never refit, even after losing executors. With ``min_silhouette`` the
-    fit is rejected (ValueError) unless its silhouette exceeds that value.
-    Pass ``profiles`` (from :func:`scaled_profiles`) to share one profile
-    table between several fits.
-    """
-    from chartlens.session import cut_lineage
+def label_titles(
+    charts: DataFrame, k: int, features: Sequence[str] = CLUSTER_FEATURES, seed: int = 1, profiles: DataFrame | None = None
+) -> DataFrame:
+    """Fit k-means on the scaled title profiles: one row per title with its
+    features and prediction.
 
+    The result is checkpointed to the shared folder so later reports never
+    refit, even after losing executors. Pass ``profiles`` (from
+    :func:`scaled_profiles`) to share one profile table between several fits.
+    """
     if profiles is None:
         profiles = scaled_profiles(charts, features)
     model, vectors = clustering.fit_kmeans(profiles, features, k, seed=seed)
@@ -68,13 +56,24 @@ def cluster_titles(
         model.transform(vectors).select("title", *features, F.col("prediction").cast("int").alias("prediction"))
     )
     vectors.unpersist()
-    assignment = labelled.select("title", "prediction")
+    return labelled
+
+
+def cluster_titles(
+    charts: DataFrame, k: int, features: Sequence[str] = CLUSTER_FEATURES, seed: int = 1,
+    min_silhouette: float | None = None, profiles: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`label_titles` with its quality: (title, prediction) rows, and
+    one row with the squared-Euclidean silhouette and cluster count. With
+    ``min_silhouette`` the fit is rejected (ValueError) unless its
+    silhouette exceeds that value."""
+    labelled = label_titles(charts, k, features, seed, profiles)
     quality = clustering.silhouette(labelled, features)
     if min_silhouette is not None:
         score = quality.first()["silhouette"]
         if score is None or score <= min_silhouette:
             raise ValueError(f"k-means fit with k={k} has silhouette {score}, not above {min_silhouette}")
-    return assignment, quality
+    return labelled.select("title", "prediction"), quality
 
 
 def kmeans_k_sweep(
@@ -92,8 +91,6 @@ def kmeans_k_sweep(
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    from chartlens.session import cut_lineage
-
     profiles = cut_lineage(title_profiles(charts, features))
 
     def fit(k: int) -> tuple:

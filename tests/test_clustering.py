@@ -89,6 +89,15 @@ def test_nearest_centre_ties_to_smaller_id(spark):
     assert got == {"mid": (0, 1.0), "left": (1, 1.0)}
 
 
+def test_exact_median_of_mostly_equal_values(spark):
+    from chartlens.operators.quantiles import exact_median
+
+    df = spark.range(10_000).select(
+        (F.col("id") % 2).alias("g"), F.when(F.col("id") % 20 < 18, 4.0).otherwise(F.col("id").cast("double")).alias("v")
+    )
+    assert {r.g: r.median for r in exact_median(df, ["g"], "v").collect()} == {0: 4.0, 1: 4.0}
+
+
 def test_more_clusters_than_points(spark):
     df = spark.createDataFrame([(f"t{i}", float(i % 3), 0.0) for i in range(9)], "title string, x double, y double")
     model, vectors = clustering.fit_kmeans(df, FEATS, 50)

@@ -1,6 +1,7 @@
 """Feed streams: restart from saved progress, any batch sizes, final result
 equal to one uninterrupted run and to the batch definition."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -66,8 +67,6 @@ def test_replayed_batch_does_not_double(spark, small_dir):
 
 
 def test_on_time_rule(spark):
-    import datetime as dt
-
     df = spark.createDataFrame(
         [(dt.datetime(2020, 1, 4, 23, 59, tzinfo=dt.timezone.utc), dt.date(2020, 1, 1)),
          (dt.datetime(2020, 1, 5, 0, 0, tzinfo=dt.timezone.utc), dt.date(2020, 1, 1))],
@@ -96,23 +95,40 @@ def test_sliding_windows_cover_each_row_days_times(spark, small_dir, days):
     assert windows.agg(F.sum("streams")).first()[0] == days * total
 
 
-def test_daily_totals_changelog_survives_restarts(spark, small_dir):
+def test_daily_totals_survive_restarts(spark, small_dir):
     folder, src = _split_feed(spark, small_dir, 5)
     staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for upto in (1, 3, 5):
         _stage(folder, upto, staged)
-        stream = feed.daily_totals_stream(feed.feed_stream(spark, staged, max_files_per_trigger=2))
+        stream = feed.on_time_versions(feed.feed_stream(spark, staged, max_files_per_trigger=2))
         feed.run_to_log(stream, f"{work}/log", f"{work}/checkpoint")
-    merged = feed.read_log(
-        spark, f"{work}/log", ["chart_date", "region", "chart"], ["chart_date", "region", "chart", "entries", "_sum", "_known"]
-    )
-    got = feed.daily_totals_from_changes(merged)
-    latest = feed.latest_versions(src.filter(feed.on_time()))
-    expected = latest.groupBy("chart_date", "region", "chart").agg(
-        F.count_distinct("entry_id").alias("entries"), F.sum("streams").alias("streams")
-    )
-    assert rows_of(got) == rows_of(expected.select(*got.columns))
+    merged = feed.read_log(spark, f"{work}/log", ["entry_id", "chart_date", "region", "chart"], FEED_COLUMNS)
+    assert rows_of(feed.daily_totals(merged)) == rows_of(feed.daily_totals(feed.on_time_versions(src)))
+
+
+def _arrivals(spark, minutes):
+    """Made-up feed rows of one region, arriving at the given minutes of a day."""
+    start = dt.datetime(2020, 1, 2, tzinfo=dt.timezone.utc)
+    rows = [(m, "A", start + dt.timedelta(minutes=m), dt.date(2020, 1, 1)) for m in minutes]
+    return spark.createDataFrame(rows, "delivery_id long, region string, received_at timestamp, chart_date date")
+
+
+def test_sessions_split_at_exactly_thirty_quiet_minutes(spark):
+    got = feed.delivery_sessions(feed.arrival_slots(_arrivals(spark, [5, 34, 63, 93, 93, 100])))
+    rows = sorted((r.session_start.minute + 60 * r.session_start.hour, r.rows, r.deliveries, r.chart_days) for r in got.collect())
+    assert rows == [(5, 3, 3, 1), (93, 3, 2, 1)]
+
+
+def test_sessions_do_not_depend_on_the_order_of_files(spark):
+    folder, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    batches = [[0, 50], [200], [25, 75]]
+    for minutes in batches:
+        _arrivals(spark, minutes).coalesce(1).write.mode("append").parquet(folder)
+        feed.run_to_log(feed.arrival_slots(feed.feed_stream(spark, folder)), f"{work}/log", f"{work}/checkpoint")
+    columns = ["region", "slot", "first", "last", "rows", "deliveries", "chart_days"]
+    got = feed.delivery_sessions(feed.read_log(spark, f"{work}/log", ["region", "slot"], columns))
+    assert sorted(r.rows for r in got.collect()) == [1, 4]
 
 
 def test_feed_laws_on_odd_tables(spark, odd_dir):
