@@ -17,9 +17,9 @@ from chartlens.functions.folding import register_fold_function
 from chartlens.plans import chart_stats, clusters, countries as country_plans, hits, model, quality, success, taste, trends
 from chartlens.operators.profiles import title_profiles, title_rollup as _title_rollup
 from chartlens.schema import AUDIO_FEATURES, CLUSTER_FEATURES, HIT_FEATURES
-from chartlens.session import fresh_path, work_path
+from chartlens.session import work_path
 from chartlens.sources import tables
-from chartlens.sources.ingest import cast_failures, ingest_charts as _ingest
+from chartlens.sources.ingest import cast_failures, ingest_charts as _ingest, write_by_year
 
 # Cluster counts of the two clusterings: fine-grained taste clusters for the
 # country maps, five broad clusters for the hit profiles.
@@ -302,7 +302,7 @@ def duplicate_entry_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the deduplicated chart table and returns it read back."""
-    path = fresh_path(spark, "chartlens/chart_entries_deduped")
+    path = f"{output_dir(spark, data_dir, 'deduped')}/chart_entries"
     quality.dedupe_entries(_charts(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -398,30 +398,35 @@ def heavy_hitter_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ingest
 
 
-def _ingest_run(spark: SparkSession, data_dir: str, with_quarantine: bool = True):
-    """One ingest run into its own new folder below the shared folder, so a
-    returned (lazy) result never reads files a later run replaces."""
-    out = fresh_path(spark, "chartlens/ingest")
+def _ingest_run(spark: SparkSession, data_dir: str, name: str, with_quarantine: bool = True):
+    """One ingest run; it replaces the tables of the last run of job ``name``."""
+    out = output_dir(spark, data_dir, name)
     quarantine_path = f"{out}/quarantine" if with_quarantine else None
     return _ingest(tables.chart_raw(spark, data_dir), f"{out}/chart_entries", quarantine_path)
 
 
 def ingest_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Converts chart_raw, overwrites the typed table, reports row counts and
+    """Converts chart_raw, overwrites the typed table, prints row counts and
     sample rows, and returns the table read back."""
-    return _ingest_run(spark, data_dir, with_quarantine=False).table
+    return _ingest_run(spark, data_dir, "ingest", with_quarantine=False).table
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, written, dropped and repeated row counts of an ingest run,
     counted after reading the written table back."""
-    return _ingest_run(spark, data_dir).audit
+    return _ingest_run(spark, data_dir, "ingest_audit").audit
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows an ingest run drops, written beside the typed table with
     the reason (missing, unparsable or zero streams)."""
-    return _ingest_run(spark, data_dir).quarantine
+    return _ingest_run(spark, data_dir, "ingest_quarantine").quarantine
+
+
+def chart_table_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the chart table partitioned by calendar year, so that a yearly
+    analysis reads only the files of its years, and returns it read back."""
+    return write_by_year(_charts(spark, data_dir), f"{output_dir(spark, data_dir, 'by_year')}/chart_entries")
 
 
 def success_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:

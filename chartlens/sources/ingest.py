@@ -10,24 +10,22 @@ and after the write by reading the written table back.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartlens.functions.casts import convert, is_blank
 from chartlens.schema import CHART_COLUMNS
 
-log = logging.getLogger(__name__)
-
 RAW_ID = "_c0"
 
 
 def repair_header(raw: DataFrame) -> DataFrame:
-    """Name the blank first header field (read back as ``_c0``) ``id``."""
-    return raw.withColumnRenamed(RAW_ID, "id") if RAW_ID in raw.columns else raw
+    """Name the blank header field ``id``; it reads back as ``_c`` and its place."""
+    blank = [c for i, c in enumerate(raw.columns) if c == f"_c{i}"]
+    return raw.withColumnRenamed(blank[0], "id") if blank and "id" not in raw.columns else raw
 
 
 def cast_to_schema(raw: DataFrame) -> DataFrame:
@@ -104,18 +102,9 @@ class IngestResult:
 
     table: DataFrame
     audit: DataFrame
-    preview: DataFrame
-    raw_preview: DataFrame
     quarantine: DataFrame | None
 
 
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows by id (then date, region, chart, rank, title,
-    track_id), nulls first."""
-    order = [F.asc_nulls_first(c) for c in ("id", "date", "region", "chart", "rank", "title", "track_id") if c in df.columns]
-    return df.orderBy(*order).limit(n)
-
-
 def audit(raw: DataFrame, written: DataFrame) -> DataFrame:
     """One row: raw rows, rows in the written table, dropped rows, and raw
     rows that repeat an earlier row exactly."""
@@ -137,25 +126,32 @@ def ingest_charts(
     """Convert ``raw`` and overwrite the Parquet chart table at ``table_path``
     (and the dropped rows at ``quarantine_path``), then read it back. With
     ``report``, the raw and written row counts and five sample rows before
-    and after conversion are logged; the full audit is returned lazily."""
+    and after conversion are printed; the full audit is returned lazily."""
     spark = raw.sparkSession
-    typed_charts(raw).write.mode("overwrite").parquet(table_path)
+    seen = Observation()
+    typed_charts(raw.observe(seen, F.count(F.lit(1)).alias("rows"))).write.mode("overwrite").parquet(table_path)
     q = None
     if quarantine_path:
         quarantine(raw).write.mode("overwrite").parquet(quarantine_path)
         q = spark.read.parquet(quarantine_path)
     table = spark.read.parquet(table_path)
-    counts = audit(raw, table)
-    first = preview(table)
-    raw_first = preview(repair_header(raw))
     if report:
-        # Any five rows serve as a sample here; a plain limit reads only a
-        # few rows, unlike the ordered preview returned for inspection.
-        log.info("ingest: %d raw rows, %d written rows", raw.count(), table.count())
-        for label, rows in (("raw", repair_header(raw)), ("written", table)):
-            for row in rows.limit(5).collect():
-                log.info("%s sample row: %s", label, row.asDict())
-    return IngestResult(table=table, audit=counts, preview=first, raw_preview=raw_first, quarantine=q)
+        print(f"ingest: {seen.get['rows']} raw rows, {table.count()} written rows; samples of both:")
+        repair_header(raw).show(5)
+        table.show(5)
+    return IngestResult(table=table, audit=audit(raw, table), quarantine=q)
+
+
+def write_by_year(charts: DataFrame, path: str) -> DataFrame:
+    """Overwrite the chart table at ``path``, partitioned by the calendar year
+    of ``date``, and read it back; rows without a date keep a null year.
+
+    Rows are dealt by ranges of their date, so a large year is spread over
+    many tasks and each task writes to few folders."""
+    dated = charts.withColumn("year", F.year("date"))
+    ranged = dated.repartitionByRange("year", "date", "region", "chart")
+    ranged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(path)
+    return charts.sparkSession.read.schema(dated.schema).parquet(path)
 
 
 # Reference SQL (DuckDB) of the ingest rules over the chart_raw view.

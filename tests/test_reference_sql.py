@@ -69,6 +69,7 @@ CASES = {
     "feed_hourly_arrivals": (feed_jobs.feed_hourly_arrivals, feed.FEED_HOURLY_ARRIVALS_SQL),
     "feed_late_rows": (feed_jobs.feed_late_rows, feed.FEED_LATE_ROWS_SQL),
     "feed_delivery_sessions": (feed_jobs.feed_delivery_sessions, feed.FEED_DELIVERY_SESSIONS_SQL),
+    "feed_reconciliation": (feed_jobs.feed_reconciliation, feed.FEED_RECONCILIATION_SQL),
     "feed_latest_rows": (feed_jobs.feed_latest_rows, feed.FEED_LATEST_ROWS_SQL),
     "feed_daily_streams": (feed_jobs.feed_daily_streams, feed.FEED_DAILY_STREAMS_SQL),
     "feed_incremental_ingest": (feed_jobs.feed_incremental_ingest, feed.FEED_LATEST_ROWS_SQL),

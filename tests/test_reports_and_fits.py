@@ -18,22 +18,35 @@ def charts(spark, small_dir):
     return tables.chart_entries(spark, small_dir)
 
 
-def test_chart_reports_write_resume_and_replace(spark, small_dir, charts):
+def test_chart_reports_write_resume_and_replace(spark, small_dir, charts, monkeypatch):
     countries = tables.countries(spark, small_dir)
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # A run stopped after the first family: only af_map was written.
-    keys, order = reports.FAMILIES["af_map"]
-    csv_files.write_report(reports._family("af_map", charts, countries), f"{out}/af_map", keys, order)
-    resumed = reports.chart_reports(charts, countries, out).collect()
+    out, source = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    built, family = [], reports._family
+
+    def stop_at_curves(name, *args):
+        built.append(name)
+        if name == "success_plot" and built.count(name) == 1:
+            raise KeyboardInterrupt
+        return family(name, *args)
+
+    monkeypatch.setattr(reports, "_family", stop_at_curves)
+    charts.write.mode("overwrite").parquet(source)
+    stored = spark.read.parquet(source)
+    with pytest.raises(KeyboardInterrupt):
+        reports.chart_reports(stored, countries, out)
+    resumed = reports.chart_reports(stored, countries, out).collect()
+    assert built == ["af_map", "cluster_map", "success_plot", "success_plot", "af_plot"]
     families = {}
     for r in resumed:
         families[r.family] = families.get(r.family, 0) + 1
-    assert families["af_map"] == 50 and families["cluster_map"] == 5
-    assert families["success_plot"] == 10 and families["af_plot"] == 10
+    assert families == {"af_map": 50, "cluster_map": 5, "success_plot": 10, "af_plot": 10}
     trends_rows = jobs.regional_trends(spark, small_dir).count()
     assert sum(r.rows for r in resumed if r.family == "af_map") == trends_rows
-    again = reports.chart_reports(charts, countries, out, resume=False).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, resumed))
+    # A finished run is replaced when the table has changed.
+    charts.filter("region = 'Global' or year(date) = 2019").write.mode("overwrite").parquet(source)
+    changed = spark.read.parquet(source)
+    again = reports.chart_reports(changed, countries, out).collect()
+    assert len(again) == 75 and {r.year for r in again if r.family == "af_map" and r.rows} == {2019}
     # One sorted file per report.
     folder = os.path.join(out, "success_plot", "feature=af_energy")
     files = [f for f in os.listdir(folder) if f.endswith(".csv")]
@@ -42,6 +55,29 @@ def test_chart_reports_write_resume_and_replace(spark, small_dir, charts):
     assert values == sorted(values)
 
 
+def test_published_reports_are_single_files(spark, small_dir, charts):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables.countries(spark, small_dir).write.option("header", "true").option("escape", '"').csv(f"{folder}/countries")
+    for _ in range(2):
+        got = reports.publish_reports(spark, f"{small_dir}/chart_entries.parquet", f"{folder}/countries", f"{folder}/out")
+        rows = {r.path: r for r in got.collect()}
+    assert len(rows) == 75 and sum(r.rows for p, r in rows.items() if p.startswith("af_map")) == jobs.regional_trends(spark, small_dir).count()
+    lines = open(f"{folder}/out/success_plot/success_plot-af_energy.csv").read().splitlines()
+    assert lines[0] == rows["success_plot/success_plot-af_energy.csv"].header == "af_energy,streams"
+    values = [float(line.split(",")[0]) for line in lines[1:]]
+    assert values == sorted(values) and len(values) == rows["success_plot/success_plot-af_energy.csv"].rows
+
+
+def test_table_by_year_keeps_all_rows_and_prunes(spark, odd_dir):
+    from conftest import rows_of
+
+    source = tables.chart_entries(spark, odd_dir)
+    for _ in range(2):
+        table = jobs.chart_table_by_year(spark, odd_dir)
+    assert rows_of(table.drop("year")) == rows_of(source) and table.filter("not year <=> year(date)").isEmpty()
+    assert all("year=2019" in f for f in table.filter("year = 2019").select("_metadata.file_path").distinct().toPandas()["file_path"])
+
+
 def test_cluster_titles_laws(charts):
     assignment, quality = clusters.cluster_titles(charts, 5)
     rows = assignment.collect()
