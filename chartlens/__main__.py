@@ -5,7 +5,12 @@
 ``<job>`` is a function name of :mod:`chartlens.jobs`,
 :mod:`chartlens.streaming.feed_jobs` or :mod:`chartlens.plans.reports`
 (for example ``regional_trends``, ``feed_latest_rows`` or
-``chart_reports_job``). The session comes from ``spark-submit`` or the
+``chart_reports_job``). Two jobs take files instead of a tables folder:
+
+    python -m chartlens csv_to_chart_table <chart-csv> <output-table>
+    python -m chartlens publish_reports <chart-table> <output-folder> --countries <country-csv>
+
+The session comes from ``spark-submit`` or the
 environment; its settings are left as they are.
 """
 
@@ -18,6 +23,7 @@ from pyspark.sql import SparkSession
 
 from chartlens import jobs
 from chartlens.plans import reports
+from chartlens.sources import csv_files
 from chartlens.streaming import feed_jobs
 
 
@@ -35,8 +41,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables")
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--countries", help="country CSV, for publish_reports")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"chartlens-{args.job}").getOrCreate()
+    if args.job == "csv_to_chart_table":
+        csv_files.csv_to_chart_table(spark, args.tables, args.output)
+        return 0
+    if args.job == "publish_reports":
+        if not args.countries:
+            parser.error("publish_reports needs --countries")
+        reports.publish_reports(spark, args.tables, args.countries, args.output).show(100, truncate=False)
+        return 0
     df = find_job(args.job)(spark, args.tables)
     writer = df.write.mode("overwrite")
     if args.format == "csv":

@@ -17,9 +17,9 @@ from chartlens.functions.folding import register_fold_function
 from chartlens.plans import chart_stats, clusters, countries as country_plans, hits, model, quality, success, taste, trends
 from chartlens.operators.profiles import title_profiles, title_rollup as _title_rollup
 from chartlens.schema import AUDIO_FEATURES, CLUSTER_FEATURES, HIT_FEATURES
-from chartlens.session import work_path
+from chartlens.session import fresh_path, work_path
 from chartlens.sources import tables
-from chartlens.sources.ingest import cast_failures, ingest_charts as _ingest, write_by_year
+from chartlens.sources.ingest import cast_failures, ingest_charts as _ingest, typed_charts, write_by_year
 
 # Cluster counts of the two clusterings: fine-grained taste clusters for the
 # country maps, five broad clusters for the hit profiles.
@@ -153,6 +153,15 @@ def hit_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.hit_profiles(charts, clusters.label_titles(charts, HIT_CLUSTERS))
 
 
+def label_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves the five-cluster model of the chart table's titles and labels the
+    titles of the raw rows with it."""
+    charts = _charts(spark, data_dir)
+    path = fresh_path(spark, "chartlens/title-model")
+    clusters.save_title_model(charts, HIT_CLUSTERS, path)
+    return clusters.label_new_titles(typed_charts(tables.chart_raw(spark, data_dir)), charts, path)
+
+
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette and cluster count of title clusterings for k from 2 to 10."""
     return clusters.kmeans_k_sweep(_charts(spark, data_dir))

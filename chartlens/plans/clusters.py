@@ -22,6 +22,7 @@ from chartlens.operators.frames import DUCKDB_FIXED_ASSIGNMENT, fixed_assignment
 from chartlens.operators.lookup import join_countries
 from chartlens.operators.profiles import attach_assignment, title_profiles
 from chartlens.operators.ranking import argmax_per_group, duckdb_top_entries, top_entries
+from chartlens.operators.scaling import minmax_scale_columns
 from chartlens.plans.success import duckdb_scaled_profiles
 from chartlens.session import broadcast_if_small, cut_lineage
 from chartlens.schema import CLUSTER_FEATURES, FIRST_YEAR, HIT_FEATURES, LAST_YEAR, TOP_N
@@ -76,6 +77,39 @@ def cluster_titles(
     return labelled.select("title", "prediction"), quality
 
 
+def save_title_model(charts: DataFrame, k: int, path: str, features: Sequence[str] = CLUSTER_FEATURES) -> None:
+    """Fit the titles of ``charts`` and save, in one row at ``path``, the
+    cluster centres and the bounds that scale each feature."""
+    means = cut_lineage(charts.groupBy("title").agg(*[F.avg(f).alias(f) for f in features]))
+    model, vectors = clustering.fit_kmeans(minmax_scale_columns(means, features), features, k)
+    vectors.unpersist()
+    centres = F.array(*[
+        F.struct(F.lit(i).alias("c"), F.array(*[F.lit(float(x)) for x in centre]).alias("m"))
+        for i, centre in enumerate(model.clusterCenters())
+    ])
+    low, high = (F.array(*[f(x) for x in features]).alias(n) for f, n in ((F.min, "low"), (F.max, "high")))
+    means.agg(low, high).withColumn("centres", centres).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def label_new_titles(
+    new: DataFrame, charts: DataFrame, path: str, features: Sequence[str] = CLUSTER_FEATURES
+) -> DataFrame:
+    """(title, prediction, distance, known): the nearest centre of the model
+    saved at ``path`` for every title of ``new``, and whether ``charts`` has
+    the title. New titles may lie outside the saved bounds."""
+    saved = new.sparkSession.read.parquet(path)
+    bounds = saved.first()
+    points = new.groupBy("title").agg(*[
+        ((F.avg(f) - low) / (high - low if high > low else 1.0)).alias(f)
+        for f, low, high in zip(features, bounds["low"], bounds["high"], strict=True)
+    ])
+    labelled = clustering.nearest_centre(points, saved.select("centres"), features)
+    titles = charts.select(F.col("title").alias("_title"), F.lit(True).alias("known")).distinct()
+    return labelled.join(titles, F.col("title").eqNullSafe(F.col("_title")), "left").select(
+        "title", "prediction", "distance", F.coalesce("known", F.lit(False)).alias("known")
+    )
+
+
 def kmeans_k_sweep(
     charts: DataFrame,
     ks: Sequence[int] = range(2, 11),

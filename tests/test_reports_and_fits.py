@@ -78,6 +78,15 @@ def test_table_by_year_keeps_all_rows_and_prunes(spark, odd_dir):
     assert all("year=2019" in f for f in table.filter("year = 2019").select("_metadata.file_path").distinct().toPandas()["file_path"])
 
 
+def test_saved_model_labels_known_titles_as_the_fit_does(spark, charts):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    clusters.save_title_model(charts, 5, path)
+    got = {r.title: r for r in clusters.label_new_titles(charts, charts.filter("title is not null"), path).collect()}
+    fitted = {r.title: r.prediction for r in clusters.label_titles(charts, 5).collect()}
+    assert {t: r.prediction for t, r in got.items()} == fitted
+    assert all(r.known == (t is not None) and r.distance >= 0 for t, r in got.items())
+
+
 def test_cluster_titles_laws(charts):
     assignment, quality = clusters.cluster_titles(charts, 5)
     rows = assignment.collect()
