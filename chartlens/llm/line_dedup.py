@@ -1,19 +1,16 @@
 """Remove runs of lines that stand earlier in the corpus.
 
-Winnowing picks few lines of each document as fingerprints: of every window of
-consecutive lines, the one with the smallest hash. Equal windows pick the same
-line, so two documents that share a run as long as a window share a
-fingerprint for certain. Only fingerprints that occur more than once are looked
-at again: the windows around such a position are matched with their first
-occurrence in the corpus, which extends the match line by line both ways for as
-long as the text agrees. The later run is removed.
+A run is long enough to go if it has a number of words, so a single long line
+goes too, or a number of lines. Every longer run is covered by shortest ones,
+which cannot spare their first or their last line. They depend on their own lines
+only, so an earlier copy of the run holds the same ones. Each is compared with
+its first occurrence in the corpus, and its lines go where it stands later.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -24,82 +21,91 @@ from chartlens.llm.edits import edit_texts, keyed_texts
 from chartlens.session import cut_lineage
 from chartlens.sources.tables import read_table
 
-#: Lines of a window, and so of the shortest run that is removed.
-WINDOW_LINES = 3
+#: Words or lines from which on a run is removed.
+MIN_WORDS = 8
+MIN_LINES = 3
+#: Bytes that count as a word at least, for scripts that write no spaces.
+WORD_BYTES = 8
 
-PICKS = "doc_id long, text_key long, pick long, starts array<long>, windows array<array<long>>"
+RUNS = "doc_id long, text_key long, start long, size long, run binary"
 
 
-def line_hashes(text: bytes) -> tuple[list[int], np.ndarray]:
-    """Numbers of the lines that are not blank, and their hashes without outer white space."""
+def filled_lines(text: bytes) -> tuple[list[int], list[bytes]]:
+    """Numbers of the lines that are not blank, and these lines without outer white space."""
     lines = [(i, line.strip()) for i, line in enumerate(text.split(b"\n"))]
-    kept = [(i, xxhash.xxh64_intdigest(line)) for i, line in lines if line]
-    return [i for i, _ in kept], np.array([h for _, h in kept], dtype=np.uint64).view(np.int64)
-
-
-def winnow(hashes: np.ndarray, size: int) -> np.ndarray:
-    """For each window of ``size`` lines, the position of its smallest hash (the last one of equals)."""
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, size)
-    return np.arange(len(windows)) + size - 1 - np.argmin(windows[:, ::-1], axis=1)
-
-
-def fingerprints(docs: DataFrame, size: int) -> DataFrame:
-    """A row for each picked line: its hash, and the windows that picked it with their first lines."""
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return [i for i, line in lines if line], [line for _, line in lines if line]
+
+
+def shortest_runs(lines: list[bytes], min_words: int) -> list[tuple[int, int]]:
+    """First line and number of lines of the runs that are long enough, but not without their first or their last line."""
+    words = [max(len(line.split()), len(line) // WORD_BYTES) for line in lines]
+    found = set()
+    for i, own in enumerate(words):
+        if own >= min_words:
+            found.add((i, 1))
+            continue
+        for step in (1, -1):
+            total, size = own, 1
+            while total < min_words and size < MIN_LINES and 0 <= i + step * size < len(words):
+                total += words[i + step * size]
+                size += 1
+            if total >= min_words or size == MIN_LINES:
+                found.add((min(i, i + step * (size - 1)), size))
+    return sorted(found)
+
+
+def fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
+    """A row for each shortest run of each text: where it starts, its number of lines, and a hash of them."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows, picks, starts, windows = [], [], [], []
+            rows, starts, sizes, hashes = [], [], [], []
             for row, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
-                _, hashes = line_hashes(text)
-                if len(hashes) < size:
-                    continue
-                chosen = winnow(hashes, size)
-                cuts = np.flatnonzero(np.diff(chosen, prepend=-1)).tolist()
-                for a, b in zip(cuts, [*cuts[1:], len(chosen)], strict=True):
+                _, lines = filled_lines(text)
+                for start, size in shortest_runs(lines, min_words):
                     rows.append(row)
-                    picks.append(int(hashes[chosen[a]]))
-                    starts.append(range(a, b))
-                    windows.append([hashes[i : i + size] for i in range(a, b)])
+                    starts.append(start)
+                    sizes.append(size)
+                    hashes.append(xxhash.xxh3_128_digest(b"\n".join(lines[start : start + size])))
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(at), batch.column("text_key").take(at), pa.array(picks, pa.int64()),
-                 pa.array(starts, pa.list_(pa.int64())), pa.array(windows, pa.list_(pa.list_(pa.int64())))],
-                names=["doc_id", "text_key", "pick", "starts", "windows"])
+                [batch.column("doc_id").take(at), batch.column("text_key").take(at), pa.array(starts, pa.int64()),
+                 pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary())],
+                names=["doc_id", "text_key", "start", "size", "run"])
 
-    return docs.mapInArrow(pick, PICKS)
+    return docs.mapInArrow(runs, RUNS)
 
 
-def repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """(doc_id, text_key, start): windows of lines that an earlier place holds, by their first line.
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc_id, text_key, line): lines, counted without blank ones, of runs that an earlier place holds.
 
-    A place is earlier if its doc_id is smaller, or if it ends before the window starts in the same document.
+    A place is earlier if its doc_id is smaller, or if it ends before the run starts in the same document.
     """
-    picked = cut_lineage(fingerprints(docs, size))
-    often = cut_lineage(picked.groupBy("pick").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("pick"))
-    around = picked.join(often, "pick").select("doc_id", "text_key", F.explode(F.arrays_zip("starts", "windows")).alias("w"))
-    around = cut_lineage(around.select("doc_id", "text_key", F.col("w.starts").alias("start"), F.col("w.windows").alias("lines")))
-    first = around.groupBy("lines").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    runs = cut_lineage(fingerprints(docs, min_words))
+    first = runs.groupBy("run").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    # Stored, so that the join below can split a very common run over several tasks.
     first = cut_lineage(first.filter("n > 1").drop("n"))
     later = (F.col("first.doc_id") < F.col("doc_id")) | (
-        (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.start") + size <= F.col("start")))
-    return around.join(first, "lines").filter(later).select("doc_id", "text_key", "start")
+        (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.start") + F.col("size") <= F.col("start")))
+    found = runs.join(first, "run").filter(later)
+    return found.select("doc_id", "text_key", F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("line"))
 
 
-def remove_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """``docs`` without later repeated runs of ``size`` or more lines, and the number of ``lines_removed``.
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` without later repeated runs of ``min_words`` words or ``MIN_LINES`` lines, and the number of ``lines_removed``.
 
     Blank lines neither count nor go, and white space around a line does not
     matter. Other columns stay, and so does a text that loses nothing. Null
     texts stay null. Rows without a doc_id stay whole and repeat nothing; rows
     that share a doc_id and a text lose the same lines.
     """
-    notes = repeated_lines(keyed_texts(docs), size).groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("note"))
+    notes = repeated_lines(keyed_texts(docs), min_words).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("note"))
 
-    def cut(text: bytes, starts: list[int] | None) -> tuple[bytes, int]:
-        if not starts:
+    def cut(text: bytes, found: list[int] | None) -> tuple[bytes, int]:
+        if not found:
             return text, 0
-        numbers, _ = line_hashes(text)
-        gone = {numbers[s + i] for s in starts for i in range(size)}
+        numbers, _ = filled_lines(text)
+        gone = {numbers[k] for k in found}
         return b"\n".join([line for i, line in enumerate(text.split(b"\n")) if i not in gone]), len(gone)
 
     return edit_texts(docs, notes, cut, ["lines_removed"])

@@ -174,21 +174,43 @@ def test_later_runs_of_lines_go(documents, odd, empty):
     assert rows[2].lines_removed == 5 and rows[2].text == ""
     first, *_, last = texts[3].split("\n")
     assert rows[3].text == f"{first}\n{last}"
-    assert rows[11].lines_removed == 6 and rows[11].text.count("\n") == 2
+    assert rows[11].lines_removed == 8 and rows[11].text == texts[11].split("\n")[0]
     assert rows[4].text is None and rows[12].text == texts[12]
     assert line_dedup.remove_repeated_lines(odd).count() == 5
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_one_long_line_goes_and_runs_equal_brute_force(spark):
+    rng = random.Random(4)
+    lines = ["a", "b c", "d e f", "g h i j", "k l m n o", "p q r s t u v w", "漢" * 30]
+    texts = {i: [rng.choice(lines) for _ in range(rng.randint(1, 7))] for i in range(40)} | {40: lines[5:6], 41: lines[6:]}
+    df = spark.createDataFrame([(i, "\n".join(t), None, None) for i, t in texts.items()], SCHEMA)
+    rows = {r.doc_id: r for r in line_dedup.remove_repeated_lines(df).collect()}
+    words = {line: len(line.split()) for line in lines} | {lines[6]: 11}
+    seen = set()
+    for i, text in texts.items():
+        gone = set()
+        runs = [(a, b) for a in range(len(text)) for b in range(a + 1, len(text) + 1)]
+        for a, b in runs:
+            before = {tuple(text[c : c + b - a]) for c in range(a - (b - a) + 1)}
+            if (b - a >= 3 or sum(words[x] for x in text[a:b]) >= 8) and tuple(text[a:b]) in seen | before:
+                gone |= set(range(a, b))
+        seen |= {tuple(text[a:b]) for a, b in runs}
+        assert (rows[i].lines_removed, rows[i].text) == (len(gone), "\n".join(x for k, x in enumerate(text) if k not in gone))
+    assert rows[40].text == rows[41].text == ""
+
+
 @pytest.mark.parametrize("size", [1, 3, 5])
-def test_equal_windows_pick_the_same_line(size):
-    rng = np.random.default_rng(size)
-    run = rng.integers(0, 1000, size)
-    picks = []
+def test_equal_runs_hold_the_same_shortest_runs(size):
+    rng = random.Random(size)
+    some = [b"a b", b"c d e", b"f g h i j", b"k l m n o p q r s"]
+    run, found = [some[3], *rng.choices(some, k=size)], []
     for before in (0, 4, 9):
-        hashes = np.concatenate([rng.integers(0, 1000, before), run, rng.integers(0, 1000, 5)])
-        picks.append(line_dedup.winnow(hashes, size)[before] - before)
-    assert len(set(picks)) == 1
+        lines = [*rng.choices(some, k=before), *run, *rng.choices(some, k=5)]
+        inside = [(a - before, n) for a, n in line_dedup.shortest_runs(lines, 8) if before <= a and a + n <= before + len(run)]
+        assert {a + k for a, n in inside for k in range(n)} == set(range(len(run)))
+        found.append(inside)
+    assert found[0] == found[1] == found[2]
 
 
 def test_languages_of_unseen_and_mixed_texts(spark):
