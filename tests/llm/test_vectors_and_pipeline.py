@@ -43,6 +43,17 @@ def test_links_equal_brute_force(vectors, spark, monkeypatch, graph_rows):
     assert graph_dedup.link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_links_across_many_shards_are_found(spark, monkeypatch):
+    monkeypatch.setattr(graph_dedup, "GRAPH_ROWS", 30)
+    points = np.random.default_rng(3).normal(size=(300, 3)).astype(np.float32)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    df = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(points)], SCHEMA)
+    links = {r.vec_id: r.n_links for r in graph_dedup.link_vectors(df).collect()}
+    assert sum(links.values()) >= 0.995 * near.sum()
+    assert all(links[i] <= n for i, n in enumerate(near))
+
+
 def test_nearest_equal_brute_force(vectors, spark, monkeypatch):
     monkeypatch.setattr(neighbours, "PART_ROWS", 40)
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 25)
