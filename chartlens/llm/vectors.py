@@ -29,5 +29,6 @@ def units(vectors: np.ndarray) -> np.ndarray:
 def sample(df: DataFrame, key: str, n_rows: int, most: int) -> np.ndarray:
     """About ``most`` of the ``n_rows`` vectors of ``df`` at most, chosen by a hash of ``key`` and in its order."""
     share = min(1.0, most / max(1, n_rows))
-    rows = df.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000)).select(key, "embedding").toArrow()
+    place = F.shiftrightunsigned(F.xxhash64(key), 1)
+    rows = df.filter(place <= int(share * (2**63 - 1))).select(key, "embedding").toArrow()
     return matrix(rows.sort_by(key).column("embedding"))
