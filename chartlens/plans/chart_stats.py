@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.functions.credits import credited_names
 from chartlens.functions.markets import market_codes
 from chartlens.operators.frames import duckdb_unpivot as _unpivot
 from chartlens.operators.frames import with_year
@@ -98,9 +99,7 @@ def artist_streams(charts: DataFrame) -> DataFrame:
     per_credit = base.groupBy("artist", "year", "track_id").agg(
         F.sum("streams").alias("streams"), F.count(F.lit(1)).alias("entries")
     )
-    parts = F.transform(F.split("artist", ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
-    names = F.array_distinct(F.filter(parts, lambda x: x != ""))
-    exploded = per_credit.select("year", "track_id", "streams", "entries", F.explode(names).alias("name"))
+    exploded = per_credit.select("year", "track_id", "streams", "entries", F.explode(credited_names()).alias("name"))
     return exploded.groupBy(F.col("name").alias("artist"), "year").agg(
         F.sum("streams").alias("streams"),
         F.sum("entries").alias("entries"),

@@ -10,8 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chartlens.schema import FEED_COLUMNS
-from chartlens.streaming import feed
-from conftest import rows_of
+from chartlens.streaming import alerts, corrections, feed, feed_jobs
+from conftest import assert_same, rows_of
 
 
 def _split_feed(spark, data_dir, parts):
@@ -44,9 +44,9 @@ def test_latest_rows_survive_restarts(spark, odd_dir):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for upto in (2, 3, 6):
         _stage(folder, upto, staged)
-        stream = feed.latest_versions(feed.feed_stream(spark, staged, max_files_per_trigger=1))
-        feed.run_to_log(stream, f"{work}/log", f"{work}/checkpoint")
-    got = feed.read_log(spark, f"{work}/log", ["entry_id"], FEED_COLUMNS)
+        stream = feed.feed_stream(spark, staged, max_files_per_trigger=1)
+        feed.run_each_to_log(stream, f"{work}/log", f"{work}/checkpoint", feed.latest_versions)
+    got = feed.latest_versions(spark.read.parquet(f"{work}/log"))
     expected = feed.latest_versions(src)
     assert got.count() == expected.count() == src.select("entry_id").distinct().count()
     key = ["entry_id", "received_at", "delivery_id"]
@@ -164,3 +164,20 @@ def test_hourly_arrivals_count_a_file_read_late(spark, small_dir):
         feed.run_to_log(stream, f"{work}/log", f"{work}/checkpoint")
     got = feed.read_log(spark, f"{work}/log", ["window_start"], ["window_start", "rows"])
     assert got.agg(F.sum("rows")).first()[0] == src.count()
+
+
+def test_each_missing_day_is_raised_once(spark, small_dir):
+    """The alerts of a feed read in parts, with restarts, equal those of the whole feed."""
+    folder, _ = _split_feed(spark, small_dir, 3)
+    staged, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for upto in (1, 2, 3, 3):
+        _stage(folder, upto, staged)
+        alerts.raise_missing_days(spark, staged, f"{work}/log", f"{work}/checkpoint", max_files_per_trigger=1)
+    log = spark.read.parquet(f"{work}/log")
+    assert log.filter("raised").groupBy("region", "chart", "day").count().filter("count > 1").count() == 0
+    assert_same(alerts.missing_days(log), alerts.MISSING_CHART_ALERTS_SQL, small_dir)
+
+
+def test_first_corrections_equal_reference_sql(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        assert_same(feed_jobs.first_correction_lag(spark, folder), corrections.FIRST_CORRECTION_LAG_SQL, folder)
