@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.llm.batches import text_slices
+from chartlens.operators.ranking import top_n_per_group
 from chartlens.sources.tables import read_table
 
-#: Labelled documents of each language to learn from (on average over hashes of their ids).
+#: Labelled documents of each language to learn from: those with the smallest hashes of their ids.
 SAMPLE_PER_LANGUAGE = 150
 #: Common words with a feature of their own, at most.
 LEXICON_WORDS = 3000
@@ -35,11 +36,11 @@ NGRAM_SLOTS = 1 << 15
 NGRAM_SIZES = (1, 2, 3, 4)
 UNDETERMINED = "und"
 #: Text that is labelled at a time; a word's features take about a hundred times its bytes.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 
 
 def has_letter(word: str) -> bool:
-    return word.lower() != word.upper() or any(map(str.isalpha, word))
+    return word.isalpha() or any(map(str.isalpha, word))
 
 
 def word_features(words: list[str], lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -174,13 +175,15 @@ def train(texts: list[str], languages: list[str], steps: int = 60, rate: float =
 
 
 def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
-    """Learn from a sample of the rows that have a text and a ``lang``, about ``per_language`` whole texts of each."""
+    """Learn from the rows that have a text and a ``lang``: ``per_language`` whole texts of each language, all if fewer."""
     known = docs.filter("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not counts:
+    place = F.xxhash64("doc_id", F.lit("language"))
+    first = top_n_per_group(known.select("lang", place.alias("place")), ["lang"], [F.col("place")], per_language)
+    # One row for each language.
+    last = {r["lang"]: r["last"] for r in first.groupBy("lang").agg(F.max("place").alias("last")).collect()}
+    if not last:
         return train([], [])
-    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(1_000_000 * min(1, per_language / n)))])
-    sample = known.filter(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) < shares[F.col("lang")])
+    sample = known.filter(place <= F.create_map(*[F.lit(x) for pair in last.items() for x in pair])[F.col("lang")])
     rows = sorted((r["lang"], r["text"]) for r in sample.select("lang", "text").collect())
     return train([text for _, text in rows], [lang for lang, _ in rows])
 

@@ -66,6 +66,16 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, fp long")
 
 
+def text_fingerprint(shingle_words: int = SHINGLE_WORDS):
+    """A function of a text column that gives the ``fp`` of ``fingerprints``."""
+    @F.arrow_udf("long")
+    def of(texts: pa.Array) -> pa.Array:
+        found = [fingerprint(t or b"", shingle_words) for t in texts.cast(pa.binary()).to_pylist()]
+        return pa.array(np.array(found, dtype=np.uint64).view(np.int64))
+
+    return of
+
+
 def _compare(tiles: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     """Links (a, b) that connect whatever the close fingerprints of one or two tiles connect."""
     sides = [(np.asarray(r.fps, dtype=np.int64).view(np.uint64), np.asarray(r.ids, dtype=np.int64)) for r in tiles.itertuples()]

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,13 +74,12 @@ class Words:
         starts = np.cumsum(letters)[at] - 1
         return cls(data[letters], starts, np.diff(starts, append=int(letters.sum())), np.searchsorted(at, bounds))
 
-    def hashes(self, base: np.uint64) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        if not len(self.starts):
-            return np.zeros(0, dtype=np.uint64)
-        inside = np.arange(len(self.letters)) - np.repeat(self.starts, self.lengths)
-        terms = _powers(base, int(self.lengths.max()))[inside] * (self.letters + np.uint64(1))
-        return _mix(np.add.reduceat(terms, self.starts) + self.lengths.astype(np.uint64))
+    def hashes(self) -> np.ndarray:
+        """A 128-bit hash of each word, as two numbers."""
+        ends = np.append(self.starts, len(self.letters)).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(self.starts), [None, pa.py_buffer(ends), pa.py_buffer(self.letters)]).dictionary_encode()
+        digests = b"".join(map(xxhash.xxh3_128_digest, words.dictionary.to_pylist()))
+        return np.frombuffer(digests, dtype=np.uint64).reshape(-1, 2)[words.indices.to_numpy()]
 
     def joined(self) -> tuple[bytes, np.ndarray]:
         """All words with one space after each, and where each word starts."""
@@ -111,7 +111,7 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _minimisers(words: Words, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes, and the smallest shingle hash of each window."""
-    hashes = words.hashes(BASES[0])
+    hashes = words.hashes()[:, 0]
     if not len(at):
         return hashes, np.zeros(0, dtype=np.uint64)
     low = _rolling(hashes, np.arange(len(hashes) - MINIMISER_WORDS + 1), MINIMISER_WORDS, BASES[1])
@@ -164,7 +164,7 @@ def _pack(docs: DataFrame, size: int, common: np.ndarray, buckets: int) -> DataF
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
-        for batch in text_slices(batches, max_bytes=4_000_000):
+        for batch in text_slices(batches, max_bytes=3_000_000):
             batch = batch.take(pc.sort_indices(batch.column("doc_id")))
             ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
             words = Words.of(*_buffers(batch.column("text")))
@@ -212,7 +212,7 @@ def _find_repeats(table: pa.Table, size: int) -> pa.Table:
         words = Words.of(data, bounds)
         at = words.windows(size)
         row = np.searchsorted(words.firsts, at, side="right") - 1
-        digests = [_rolling(words.hashes(b), at, size, b) for b in BASES]
+        digests = [_rolling(h, at, size, b) for h, b in zip(words.hashes().T, BASES, strict=True)]
         parts.append((*digests, ids[row], keys[row], firsts[row] + at - words.firsts[row]))
     low, high, ids, keys, at = (np.concatenate(c) for c in zip(*parts, strict=True))
     order = np.argsort(low)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.llm.batches import text_slices
+from chartlens.llm.samples import in_share
 from chartlens.session import cut_lineage
 from chartlens.sources.tables import read_table
 
@@ -90,9 +91,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> M
     Without toxic or without other texts among them, the model finds nothing toxic.
     """
     labels = labels.select(F.col("doc_id").alias("_doc"), F.col("toxic").cast("int").alias("toxic")).dropna()
-    share = min(1.0, sample_docs / max(1, labels.count()))
     # At most about sample_docs rows, so they can go to every task.
-    chosen = F.broadcast(labels.filter(F.pmod(F.xxhash64("_doc"), F.lit(1_000_000)) < int(share * 1_000_000)))
+    chosen = F.broadcast(labels.filter(in_share("_doc", sample_docs / max(1, labels.count()))))
     sample = docs.join(chosen, docs["doc_id"] == F.col("_doc")).select(
         "toxic", F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)).alias("terms"))
     sample = cut_lineage(sample.filter("terms is not null"))

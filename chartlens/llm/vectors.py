@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlens.llm.samples import in_share
+
 
 def usable(column: str = "embedding"):
     """Whether a vector is not null or zero and holds no null or non-finite component."""
@@ -28,7 +30,5 @@ def units(vectors: np.ndarray) -> np.ndarray:
 
 def sample(df: DataFrame, key: str, n_rows: int, most: int) -> np.ndarray:
     """About ``most`` of the ``n_rows`` vectors of ``df`` at most, chosen by a hash of ``key`` and in its order."""
-    share = min(1.0, most / max(1, n_rows))
-    place = F.shiftrightunsigned(F.xxhash64(key), 1)
-    rows = df.filter(place <= int(share * (2**63 - 1))).select(key, "embedding").toArrow()
+    rows = df.filter(in_share(key, most / max(1, n_rows))).select(key, "embedding").toArrow()
     return matrix(rows.sort_by(key).column("embedding"))
