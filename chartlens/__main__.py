@@ -3,8 +3,8 @@
     python -m chartlens <job> <tables-folder> <output-path> [--format parquet|csv]
 
 ``<job>`` is a function name of :mod:`chartlens.jobs`,
-:mod:`chartlens.streaming.feed_jobs` or :mod:`chartlens.plans.reports`
-(for example ``regional_trends``, ``feed_latest_rows`` or
+:mod:`chartlens.streaming.feed_jobs` or one of the modules of
+:mod:`chartlens.plans` that hold jobs (for example ``regional_trends``, ``feed_latest_rows`` or
 ``chart_reports_job``). Two jobs take files instead of a tables folder:
 
     python -m chartlens csv_to_chart_table <chart-csv> <output-table>
@@ -22,13 +22,13 @@ import sys
 from pyspark.sql import SparkSession
 
 from chartlens import jobs
-from chartlens.plans import reports
+from chartlens.plans import draws, history, levels, reports, segments, songs, summaries
 from chartlens.sources import csv_files
 from chartlens.streaming import feed_jobs
 
 
 def find_job(name: str):
-    for module in (jobs, feed_jobs, reports):
+    for module in (jobs, feed_jobs, reports, songs, history, summaries, segments, levels, draws):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
             return fn
