@@ -22,13 +22,13 @@ import sys
 from pyspark.sql import SparkSession
 
 from chartlens import jobs
-from chartlens.plans import draws, history, levels, reports, segments, songs, summaries
+from chartlens.plans import contrasts, draws, history, impact, levels, repairs, reports, segments, similar, songs, summaries
 from chartlens.sources import csv_files
 from chartlens.streaming import feed_jobs
 
 
 def find_job(name: str):
-    for module in (jobs, feed_jobs, reports, songs, history, summaries, segments, levels, draws):
+    for module in (jobs, feed_jobs, reports, songs, history, summaries, segments, levels, draws, impact, repairs, contrasts, similar):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
             return fn
