@@ -89,7 +89,9 @@ def _own_reach(n: int):
             for start in range(0, len(points), 256):
                 # A point itself is the first of its n + 1 nearest.
                 found[start : start + 256] = np.partition(_distances(points[start : start + 256], points), n, axis=1)[:, n]
-        return cell.select(["id", "point"]).append_column("reach", pa.array(found))
+        # The coordinates may be marked as never null, which the declared result is not.
+        coordinates = cell.column("point").cast(pa.list_(pa.float64()))
+        return pa.table({"id": cell.column("id"), "point": coordinates, "reach": found})
 
     return reach
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chartlens.operators import nearest
 from chartlens.plans import similar
@@ -44,6 +45,8 @@ def test_points_equal_brute_force(spark, monkeypatch, cell_rows, visit_rows):
 def test_few_points(spark):
     few = np.array([[0.0], [1.0], [3.0]])
     check(nearest.nearest_points(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(few)], SCHEMA), 5).collect(), few, 5)
+    never_null = spark.range(3).select("id", F.array(F.lit(0.5), F.lit(1.0)).alias("point"))
+    check(nearest.nearest_points(never_null, 1).collect(), np.array([[0.5, 1.0]] * 3), 1)
     assert nearest.nearest_points(spark.createDataFrame([(1, [0.5])], SCHEMA), 5).count() == 0
     assert nearest.nearest_points(spark.createDataFrame([], SCHEMA), 5).count() == 0
 
