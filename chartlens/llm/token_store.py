@@ -3,9 +3,10 @@
 A store is a folder of raw id files and of index files. An id file
 (``ids-00000.bin``) holds the little-endian ids of consecutive documents and
 nothing else, so a training loader can map it into memory. An index file
-(``index-00000.npz``) covers the keys of one hash range: a minimal perfect hash
-sends each key to its own slot, which holds a fingerprint of the key and the
-place of its ids. A lookup reads one slot, whatever the number of documents.
+(``index-00000.bin``) covers the keys of one hash range, about a million of
+them: a minimal perfect hash sends each key to its own slot, which holds a
+fingerprint of the key and leads to the place of its ids. A lookup reads a few
+records, whatever the number of documents.
 
 Files are written under a temporary name and renamed when complete, so a task
 that runs again replaces its file with an equal one.
@@ -13,7 +14,7 @@ that runs again replaces its file with an equal one.
 
 from __future__ import annotations
 
-import io
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,12 +28,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlens.llm.batches import text_slices
+from chartlens.llm.key_index import ROW, index_bytes, look_up
 from chartlens.llm.word_ids import encoder, load_tokenizer, vocabulary_path
 from chartlens.session import cut_lineage, fresh_path
 from chartlens.sources.tables import read_table
 
-#: Bits of a hash level for each key that is still without a slot.
-BITS_PER_KEY = 2
+#: Documents of an index file on average.
+KEYS_PER_INDEX = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -48,51 +50,8 @@ PLACE = "doc_id long, shard int, first long, n_tokens long, start long"
 
 
 def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
-
-
-def _mix(keys: np.ndarray, level: int) -> np.ndarray:
-    """A different 64-bit hash of the keys for each level (the splitmix64 finalizer)."""
-    x = keys + np.uint64((0x9E3779B97F4A7C15 * (level + 1)) % 2**64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-class PerfectHash:
-    """Sends n distinct keys to the numbers 0 to n - 1.
-
-    At each level a key takes the bit its hash names unless another key wants
-    it too; those go on to the next level. A key's number is the count of set
-    bits before its own.
-    """
-
-    def __init__(self, bits: np.ndarray, bounds: np.ndarray):
-        self.bits, self.bounds = bits, bounds
-        self.before = np.cumsum(bits, dtype=np.int64) - bits
-
-    @classmethod
-    def build(cls, keys: np.ndarray) -> PerfectHash:
-        """``keys``: distinct unsigned 64-bit integers."""
-        levels, bounds = [np.zeros(0, dtype=bool)], [0]
-        while len(keys):
-            size = BITS_PER_KEY * len(keys)
-            at = (_mix(keys, len(bounds)) % np.uint64(size)).astype(np.int64)
-            levels.append(np.bincount(at, minlength=size) == 1)
-            bounds.append(bounds[-1] + size)
-            keys = keys[~levels[-1][at]]
-        return cls(np.concatenate(levels), np.array(bounds))
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The number of each key; -1 or any number for keys that are not in the set."""
-        found = np.full(len(keys), -1, dtype=np.int64)
-        left = np.arange(len(keys))
-        for level, (start, end) in enumerate(zip(self.bounds[:-1], self.bounds[1:], strict=True), 1):
-            at = start + (_mix(keys[left], level) % np.uint64(end - start)).astype(np.int64)
-            hit = self.bits[at]
-            found[left[hit]] = self.before[at[hit]]
-            left = left[~hit]
-        return found
+    """The file system of ``path`` and the path in it; Spark's names for S3 (``s3a``, ``s3n``) are known too."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path)) if ":/" in path else (fs.LocalFileSystem(), path)
 
 
 def _write(path: str, name: str, chunks: Iterator[bytes]) -> None:
@@ -143,15 +102,12 @@ def write_index(places: DataFrame, path: str, parts: int) -> int:
     """
 
     def build(part: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start"])
-        keys, at, copies = np.unique(rows["doc_id"].to_numpy().astype(np.uint64), return_index=True, return_counts=True)
-        hashed = PerfectHash.build(keys)
-        slots = np.argsort(hashed.find(keys))
-        out = io.BytesIO()
-        np.savez(out, bits=np.packbits(hashed.bits), bounds=hashed.bounds, fingerprint=_mix(keys, 0)[slots].astype(np.uint32),
-                 row=at[slots], copies=copies[slots], **{c: rows[c].to_numpy() for c in ("shard", "first", "n_tokens", "start")})
-        _write(path, f"index-{part[0]:05d}.npz", iter([out.getvalue()]))
-        return pd.DataFrame({"keys": [len(keys)]})
+        rows = rows.assign(key=rows["doc_id"].astype("uint64")).sort_values(["key", "start"])
+        records = np.zeros(len(rows), ROW)
+        for name in ROW.names:
+            records[name] = rows[name]
+        _write(path, f"index-{part[0]:05d}.bin", iter([index_bytes(rows["key"].to_numpy(), records)]))
+        return pd.DataFrame({"keys": [rows["key"].nunique()]})
 
     keyed = places.filter(F.col("doc_id").isNotNull()).withColumn("_part", _index_part(parts))
     return keyed.groupBy("_part").applyInPandas(build, "keys long").agg(F.coalesce(F.sum("keys"), F.lit(0))).first()[0]
@@ -164,25 +120,22 @@ def _index_part(parts: int):
 def find(keys: DataFrame, store: Store) -> DataFrame:
     """Places of the documents whose ``doc_id`` is in ``keys``; unknown keys give no row."""
 
-    def look_up(part: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def places(part: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         files, folder = _filesystem(store.path)
-        name = f"{folder}/index-{part[0]:05d}.npz"
+        name = f"{folder}/index-{part[0]:05d}.bin"
         if files.get_file_info(name).type == fs.FileType.NotFound:
             return pd.DataFrame({c.split()[0]: [] for c in PLACE.split(", ")})
-        with files.open_input_stream(name) as source:
-            index = np.load(io.BytesIO(source.read()))
-        bounds = index["bounds"]
-        hashed = PerfectHash(np.unpackbits(index["bits"], count=int(bounds[-1])).astype(bool), bounds)
-        wanted = rows["doc_id"].to_numpy().astype(np.uint64)
-        slots = hashed.find(wanted)
-        known = (slots >= 0) & (index["fingerprint"][slots] == _mix(wanted, 0).astype(np.uint32))
-        slots, copies = slots[known], index["copies"][slots[known]]
-        at = np.repeat(index["row"][slots] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
-        found = {c: index[c][at] for c in ("shard", "first", "n_tokens", "start")}
-        return pd.DataFrame({"doc_id": np.repeat(rows["doc_id"].to_numpy()[known], copies)} | found)
+        with files.open_input_file(name) as source:
+            which, found = look_up(source, rows["doc_id"].to_numpy().astype(np.uint64))
+        return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[which]} | {c: found[c] for c in ROW.names})
 
     wanted = keys.select(F.col("doc_id").cast("long").alias("doc_id")).filter(F.col("doc_id").isNotNull()).distinct()
-    return wanted.withColumn("_part", _index_part(store.parts)).groupBy("_part").applyInPandas(look_up, PLACE)
+    return wanted.withColumn("_part", _index_part(store.parts)).groupBy("_part").applyInPandas(places, PLACE)
+
+
+def without_key(spark: SparkSession, store: Store) -> DataFrame:
+    """Places of the documents that have no ``doc_id``."""
+    return spark.read.schema(PLACE).parquet(f"{store.path}/without-key")
 
 
 def read_ids(places: DataFrame, store: Store) -> DataFrame:
@@ -210,13 +163,14 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) ->
     """Write a store of all documents to a new folder ``path``.
 
     A null or empty text has the end id alone. Documents with the same key are
-    all found under it, and those without a key are stored but not found.
+    all found under it; those without one are listed by :func:`without_key`.
     """
     files, folder = _filesystem(path)
     files.create_dir(folder, recursive=True)
     id_type = "<u2" if load_tokenizer(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
     places = write_ids(docs, path, tokenizer, end_id, id_type)
-    parts = max(1, places.select("shard").distinct().count())
+    places.filter(F.col("doc_id").isNull()).select(*[c.split()[0] for c in PLACE.split(", ")]).write.parquet(f"{path}/without-key")
+    parts = max(1, -(-places.count() // KEYS_PER_INDEX))
     write_index(places, path, parts)
     return Store(path, parts, id_type)
 
@@ -225,5 +179,6 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents' token ids and read every document back by its key."""
     docs = read_table(spark, data_dir, "documents")
     store = write_store(docs, fresh_path(spark, "token-store"), vocabulary_path())
-    return read_ids(find(docs, store), store).select(
+    places = find(docs, store).unionByName(without_key(spark, store))
+    return read_ids(places, store).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

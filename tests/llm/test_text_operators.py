@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from chartlens.llm import bpe, halves, language, line_dedup, packing, simhash, substrings, token_store, toxicity
+from chartlens.llm import bpe, halves, key_index, language, line_dedup, packing, simhash, substrings, token_store, toxicity
 from chartlens.llm.components import components
 from chartlens.llm.word_ids import load_tokenizer, vocabulary_path
 
@@ -79,16 +79,45 @@ def test_store_gives_back_every_document(spark, documents, odd, empty, tmp_path)
     assert token_store.find(spark.createDataFrame([(99,)], "doc_id long"), store).count() == 0
     store = token_store.write_store(odd, str(tmp_path / "b"), vocabulary_path())
     assert token_store.find(odd, store).count() == 3
+    keyless = token_store.read_ids(token_store.without_key(spark, store), store)
+    assert keyless.count() == odd.filter("doc_id IS NULL").count() > 0
     store = token_store.write_store(empty, str(tmp_path / "c"), vocabulary_path())
     assert token_store.find(df, store).count() == 0
 
 
 def test_perfect_hash_numbers_every_key_once():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64))
-    hashed = token_store.PerfectHash.build(keys)
+    hashed = key_index.PerfectHash.build(keys)
     assert sorted(hashed.find(keys).tolist()) == list(range(len(keys)))
 
 
+def test_a_lookup_reads_as_little_from_a_large_index_as_from_a_small_one():
+    class Counted:
+        def __init__(self, data):
+            self.data, self.read = data, 0
+
+        def read_at(self, size, offset):
+            self.read += size
+            return self.data[offset : offset + size]
+
+    most = {}
+    for n in (2000, 200_000):
+        keys = np.sort(np.concatenate([np.arange(n, dtype=np.uint64) * np.uint64(7), [np.uint64(7)]]))
+        rows = np.zeros(len(keys), key_index.ROW)
+        rows["start"] = np.arange(len(keys))
+        data = key_index.index_bytes(keys, rows)
+        for key in (0, 7, 700, 7 * n - 7):
+            source = Counted(data)
+            which, found = key_index.look_up(source, np.array([key], np.uint64))
+            assert found["start"].tolist() == np.flatnonzero(keys == key).tolist() and set(which.tolist()) == {0}
+            most[n] = max(most.get(n, 0), source.read)
+        asked = np.arange(0, 7 * n, 350, dtype=np.uint64) + np.uint64(1)
+        assert len(key_index.look_up(Counted(data), asked)[0]) == 0
+        which, found = key_index.look_up(Counted(data), asked - np.uint64(1))
+        assert keys[found["start"]].tolist() == (asked - np.uint64(1))[which].tolist() and len(which) == len(asked)
+    assert most[200_000] < most[2000] + 200 < 1000
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_bins_are_gapless_and_never_too_full(seed):
     rng = np.random.default_rng(seed)
