@@ -7,9 +7,9 @@ Comparing windows one by one would send every word of the corpus many times.
 Instead, each window is sent to the bucket of its smallest short shingle, the
 minimiser. Neighbouring windows mostly share it and travel as one string. A
 bucket receives every window with its minimisers, so sorting the windows there
-finds the first document of each. Minimisers that a sample shows to be very
-common would fill a bucket; their windows travel singly, each to a bucket of
-its own content.
+finds the first document of each. Very common minimisers would fill a bucket;
+they are counted over all texts, and their windows travel singly, each to a
+bucket of its own content.
 """
 
 from __future__ import annotations
@@ -34,12 +34,13 @@ WINDOW_WORDS = 13
 MINIMISER_WORDS = 3
 #: Bytes of text whose windows a bucket gets on average.
 BUCKET_BYTES = 4_000_000
-#: Documents of the sample that finds common minimisers; it steers routing only and never changes a result.
-SAMPLE_DOCS = 4000
-#: Share of all strings of the sample from which on a minimiser is common.
+#: Bytes of text that are cut into strings at a time.
+SLICE_BYTES = 3_000_000
+#: Share of all strings from which on a minimiser is common.
 COMMON_SHARE = 0.001
+#: Bytes of a bucket's strings whose words are hashed at a time.
+HASHED_BYTES = 1_000_000
 
-SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -55,39 +56,33 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of several texts: their bytes without white space, and word bounds in those bytes."""
+    """Words of several texts, one after the other with a space after each."""
 
-    letters: np.ndarray
+    text: bytes
+    #: Where each word starts, and the length of ``text`` at the end.
     starts: np.ndarray
-    lengths: np.ndarray
     #: Number of the first word of each text, and the number of all words at the end.
     firsts: np.ndarray
 
     @classmethod
-    def of(cls, data: np.ndarray, bounds: np.ndarray) -> Words:
-        """``bounds``: where each text starts in ``data``, and where the last one ends."""
-        space = SPACE[data]
-        before = np.concatenate([[True], space[:-1]]) if len(space) else space
-        before[bounds[:-1][bounds[:-1] < len(data)]] = True
-        letters = ~space
-        at = np.flatnonzero(letters & before)
-        starts = np.cumsum(letters)[at] - 1
-        return cls(data[letters], starts, np.diff(starts, append=int(letters.sum())), np.searchsorted(at, bounds))
+    def of(cls, texts: Iterable[bytes | None]) -> Words:
+        """Words are runs without ASCII white space; null has none."""
+        spaced = [b" ".join([*(text or b"").split(), b""]) for text in texts]
+        return cls.spaced(b"".join(spaced), np.cumsum([0, *map(len, spaced)]))
+
+    @classmethod
+    def spaced(cls, text: bytes, bounds: np.ndarray) -> Words:
+        """``bounds``: where each text starts in ``text``, and where the last one ends."""
+        starts = np.append(0, np.flatnonzero(np.frombuffer(text, dtype=np.uint8) == 0x20) + 1)
+        return cls(text, starts, np.searchsorted(starts, bounds))
 
     def hashes(self) -> np.ndarray:
         """A 128-bit hash of each word, as two numbers."""
-        ends = np.append(self.starts, len(self.letters)).astype(np.int32)
-        words = pa.Array.from_buffers(pa.binary(), len(self.starts), [None, pa.py_buffer(ends), pa.py_buffer(self.letters)]).dictionary_encode()
+        ends = pa.py_buffer(self.starts.astype(np.int32))
+        words = pa.Array.from_buffers(pa.binary(), len(self.starts) - 1, [None, ends, pa.py_buffer(self.text)]).dictionary_encode()
         digests = b"".join(map(xxhash.xxh3_128_digest, words.dictionary.to_pylist()))
         return np.frombuffer(digests, dtype=np.uint64).reshape(-1, 2)[words.indices.to_numpy()]
 
-    def joined(self) -> tuple[bytes, np.ndarray]:
-        """All words with one space after each, and where each word starts."""
-        shift = np.arange(len(self.starts))
-        out = np.full(len(self.letters) + len(shift), 0x20, dtype=np.uint8)
-        out[np.arange(len(self.letters)) + np.repeat(shift, self.lengths)] = self.letters
-        return out.tobytes(), self.starts + shift
-
     def windows(self, size: int) -> np.ndarray:
         """First words of all windows of ``size`` words that lie within one text."""
         last = np.repeat(self.firsts[1:], np.diff(self.firsts)) - size
@@ -101,14 +96,6 @@ def _rolling(hashes: np.ndarray, at: np.ndarray, size: int, base: np.uint64) ->
     return _mix((sums[at + size] - sums[at]) * _powers(inverse, len(hashes) + 1)[at])
 
 
-def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts and their bounds."""
-    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
-    bounds = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[bounds[0] : bounds[-1]]
-    return data, bounds - bounds[0]
-
-
 def _minimisers(words: Words, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes, and the smallest shingle hash of each window."""
     hashes = words.hashes()[:, 0]
@@ -137,25 +124,31 @@ def _strings(words: Words, size: int, common: np.ndarray, buckets: int) -> tuple
 
 
 def _common_minimisers(docs: DataFrame, size: int) -> tuple[np.ndarray, int]:
-    """Minimisers of more than ``COMMON_SHARE`` of a sample's strings, and the estimated bytes of all texts."""
+    """All minimisers of at least ``COMMON_SHARE`` of the strings of all texts, and the bytes of all texts.
+
+    Each slice of the texts reports the minimisers of at least half that share of its own strings. What it leaves out of
+    a minimiser's count is less than half that share, so half of it in reports is enough to find every common one.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=2_000_000):
-            data, bounds = _buffers(batch.column("text"))
-            _, _, low, _ = _strings(Words.of(data, bounds), size, np.zeros(0, np.uint64), 1)
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+            words = Words.of(batch.column("text").cast(pa.binary()).to_pylist())
+            _, _, low, _ = _strings(words, size, np.zeros(0, np.uint64), 1)
             values, counts = np.unique(low, return_counts=True)
+            often = counts >= COMMON_SHARE / 2 * len(low)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([None, *values.view(np.int64).tolist()], pa.int64()), pa.array([len(data), *counts.tolist()], pa.int64())],
-                names=["low", "n"])
+                [pa.array([None, *values[often].view(np.int64).tolist()], pa.int64()),
+                 pa.array([len(low), *counts[often].tolist()], pa.int64()), pa.array([len(words.text), *[0] * int(often.sum())], pa.int64())],
+                names=["low", "n", "bytes"])
 
-    every = max(1, docs.count() // SAMPLE_DOCS)
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
-    counted = cut_lineage(sample.mapInArrow(count, "low long, n long").groupBy("low").agg(F.sum("n").alias("n")))
-    size_row = counted.filter("low is null").first()
-    total = counted.filter("low is not null").agg(F.sum("n")).first()[0] or 0
-    # Fewer than 1 / COMMON_SHARE rows.
-    rows = counted.filter(F.col("low").isNotNull() & (F.col("n") > max(2, COMMON_SHARE * total))).select("low").collect()
-    return np.array([r["low"] for r in rows], dtype=np.int64).view(np.uint64), every * (size_row["n"] if size_row else 0)
+    found = docs.select("text").mapInArrow(count, "low long, n long, bytes long")
+    counted = cut_lineage(found.groupBy("low").agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes")))
+    total = counted.filter("low is null").first()
+    if total is None:
+        return np.zeros(0, dtype=np.uint64), 0
+    # At most 2 / COMMON_SHARE rows.
+    rows = counted.filter(F.col("low").isNotNull() & (F.col("n") >= max(3, COMMON_SHARE / 2 * total["n"]))).select("low").collect()
+    return np.array([r["low"] for r in rows], dtype=np.int64).view(np.uint64), total["bytes"]
 
 
 def _pack(docs: DataFrame, size: int, common: np.ndarray, buckets: int) -> DataFrame:
@@ -164,13 +157,12 @@ def _pack(docs: DataFrame, size: int, common: np.ndarray, buckets: int) -> DataF
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
-        for batch in text_slices(batches, max_bytes=3_000_000):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             batch = batch.take(pc.sort_indices(batch.column("doc_id")))
             ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
-            words = Words.of(*_buffers(batch.column("text")))
+            words = Words.of(batch.column("text").cast(pa.binary()).to_pylist())
             first, last, _, bucket = _strings(words, size, common, buckets)
-            text, starts = words.joined()
-            starts = np.append(starts, len(text))
+            text, starts = words.text, words.starts
             strings = [text[a:b] for a, b in zip(starts[first].tolist(), (starts[last + size] - 1).tolist(), strict=True)]
             row = np.searchsorted(words.firsts, first, side="right") - 1
             seen: dict[bytes, int] = {}
@@ -201,20 +193,31 @@ def _spans(ids: np.ndarray, keys: np.ndarray, first: np.ndarray, last: np.ndarra
     return pa.table({"doc_id": ids, "text_key": keys, "first": first.astype(np.int64), "last": last.astype(np.int64)})
 
 
-def _find_repeats(table: pa.Table, size: int) -> pa.Table:
-    """Spans of words in a bucket's windows that an earlier document holds too."""
+def _windows(records: pa.Table, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Two hashes, doc_id, text_key and first word of all windows in packed strings, a bounded part at a time."""
     expand = zstandard.ZstdDecompressor().decompress
-    parts = []
-    for docs, keys, firsts, texts in zip(*(table.column(c).to_pylist() for c in ("docs", "keys", "firsts", "texts")), strict=True):
-        ids, keys, firsts = (np.frombuffer(expand(x), dtype=np.int64) for x in (docs, keys, firsts))
-        data = np.frombuffer(expand(texts), dtype=np.uint8)
-        bounds = np.concatenate([[0], np.flatnonzero(data == 0x0A) + 1, [len(data)]])
-        words = Words.of(data, bounds)
+    lines, notes, held = [], [], 0
+    for i in range(records.num_rows):
+        *note, text = (expand(records.column(c)[i].as_py()) for c in ("docs", "keys", "firsts", "texts"))
+        lines.append(text)
+        notes.append([np.frombuffer(x, dtype=np.int64) for x in note])
+        held += len(text)
+        if held < HASHED_BYTES and i + 1 < records.num_rows:
+            continue
+        text = b"\n".join([*lines, b""])
+        bounds = np.append(0, np.flatnonzero(np.frombuffer(text, dtype=np.uint8) == 0x0A) + 1)
+        words = Words.spaced(text.replace(b"\n", b" "), bounds)
+        ids, keys, firsts = (np.concatenate(c) for c in zip(*notes, strict=True))
         at = words.windows(size)
         row = np.searchsorted(words.firsts, at, side="right") - 1
-        digests = [_rolling(h, at, size, b) for h, b in zip(words.hashes().T, BASES, strict=True)]
-        parts.append((*digests, ids[row], keys[row], firsts[row] + at - words.firsts[row]))
-    low, high, ids, keys, at = (np.concatenate(c) for c in zip(*parts, strict=True))
+        low, high = (_rolling(h, at, size, b) for h, b in zip(words.hashes().T, BASES, strict=True))
+        yield low, high, ids[row], keys[row], firsts[row] + at - words.firsts[row]
+        lines, notes, held = [], [], 0
+
+
+def _find_repeats(table: pa.Table, size: int) -> pa.Table:
+    """Spans of words in a bucket's windows that an earlier document holds too."""
+    low, high, ids, keys, at = (np.concatenate(c) for c in zip(*_windows(table, size), strict=True))
     order = np.argsort(low)
     same = np.diff(low[order]) == 0
     if np.any(same & (np.diff(high[order]) != 0)):

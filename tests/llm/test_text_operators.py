@@ -196,6 +196,16 @@ def test_repeated_passages_equal_brute_force(documents, odd, empty, monkeypatch,
     assert unchanged == {i: texts[i] for i in unchanged}
 
 
+def test_common_minimisers_are_counted_over_all_documents(spark):
+    passage = " ".join(f"w{i}" for i in range(13))
+    # Invented documents: every tenth holds the passage, though never one whose id has an even hash.
+    docs = spark.range(9000).selectExpr(
+        "id AS doc_id", f"IF(id % 10 = 0 AND pmod(xxhash64(id), 2) = 1, '{passage}', concat_ws(' ', transform(sequence(1, 13), x -> concat(id, 'x', x)))) AS text")
+    common, n_bytes = substrings._common_minimisers(docs, 13)
+    assert len(common) == 1
+    assert n_bytes == docs.selectExpr("sum(length(text) + 1)").first()[0]
+
+
 def test_later_runs_of_lines_go(documents, odd, empty):
     texts, df = documents
     rows = {r.doc_id: r for r in line_dedup.remove_repeated_lines(df).collect()}
