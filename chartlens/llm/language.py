@@ -23,7 +23,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlens.llm.batches import text_slices
 from chartlens.operators.ranking import top_n_per_group
 from chartlens.sources.tables import read_table
 
@@ -213,6 +212,20 @@ def identify_texts(model: Model, texts: pa.Array) -> tuple[list[str], np.ndarray
     return names, np.clip(shares[np.arange(len(best)), best], 0, 1)
 
 
+def identify_batch(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`identify_texts` for many texts, a bounded amount at a time.
+
+    Chains advance one word of all texts at a time, so texts of similar length go together: a long one then holds up few others.
+    """
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    order = np.argsort(sizes, kind="stable")
+    part = np.cumsum(sizes[order], dtype=np.int64) // SLICE_BYTES
+    names, scores = np.empty(len(texts), dtype=object), np.zeros(len(texts))
+    for rows in np.split(order, np.flatnonzero(np.diff(part)) + 1):
+        names[rows], scores[rows] = identify_texts(model, texts.take(pa.array(rows)))
+    return names, scores
+
+
 def identify(model: Model):
     """A function of a text column that gives (lang_pred, score).
 
@@ -221,11 +234,8 @@ def identify(model: Model):
 
     @F.arrow_udf("lang_pred string, score double")
     def language(texts: pa.Array) -> pa.Array:
-        parts = []
-        for batch in text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])], max_bytes=SLICE_BYTES):
-            names, scores = identify_texts(model, batch.column("text"))
-            parts.append(pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"]))
-        return pa.concat_arrays(parts)
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(identify_batch(model, texts), (pa.string(), pa.float64()), strict=True)],
+                                          names=["lang_pred", "score"])
 
     return language
 

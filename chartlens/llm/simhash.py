@@ -67,13 +67,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def text_fingerprint(shingle_words: int = SHINGLE_WORDS):
-    """A function of a text column that gives the ``fp`` of ``fingerprints``."""
+    """A function of a text column that gives the ``fp`` of ``fingerprints``, never null."""
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
         found = [fingerprint(t or b"", shingle_words) for t in texts.cast(pa.binary()).to_pylist()]
         return pa.array(np.array(found, dtype=np.uint64).view(np.int64))
 
-    return of
+    # Known to be never null, it needs no check for null, which a join on it would otherwise run on rows that other joins drop.
+    return lambda text: F.coalesce(of(text), F.lit(0).cast("long"))
 
 
 def _compare(tiles: pd.DataFrame, max_bits: int) -> pd.DataFrame:
