@@ -49,6 +49,7 @@ def test_damaged_records_are_kept_aside(spark, tmp_path):
                    "DateType()": day}[str(f.dataType)] for f in CHART_SCHEMA) for i in range(5)]
     charts = spark.createDataFrame([*rows, rows[0]], CHART_SCHEMA)
     day_export.write_days(charts, str(tmp_path / "days"))
+    assert all(f.name.endswith(".json.gz") for f in (tmp_path / "days").glob("part-*"))
     back = day_export.read_days(spark, str(tmp_path / "days"), str(tmp_path / "none"))
     assert back.schema == CHART_SCHEMA and repr(rows_of(back)) == repr(rows_of(charts))
     lines = [r.value for r in spark.read.text(str(tmp_path / "days")).collect()]
