@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.functions.labels import label_of, range_of
+from chartlens.operators.distinct import row_fingerprint
 
 
 def chart_day_sizes(charts: DataFrame) -> DataFrame:
@@ -47,11 +48,11 @@ def chart_gaps(charts: DataFrame) -> DataFrame:
 def duplicate_entry_ids(charts: DataFrame) -> DataFrame:
     """Ids with more than one row: copies and distinct full rows among them.
 
-    Full rows are first reduced to (id, row hash-free struct) counts, so the
-    distinct count per id is an aggregate over already-combined rows.
+    Rows are told apart by a 128-bit fingerprint of all columns, so no task
+    holds whole rows. They are first reduced to (id, fingerprint) counts, so
+    the distinct count per id is an aggregate over already-combined rows.
     """
-    full = F.struct(*[F.col(c) for c in charts.columns])
-    per_row = charts.groupBy("id", full.alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = charts.groupBy("id", row_fingerprint(charts).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     g = per_row.groupBy("id").agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
     return g.filter(F.col("copies") > 1)
 

@@ -36,3 +36,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_cluster_reports_combine_titles_before_the_join(spark, small_dir):
     plan = _plan(jobs.hit_profiles_given_assignment(spark, small_dir), "simple")
     assert "partial_sum" in plan
+
+
+def test_duplicate_ids_are_counted_without_whole_rows(spark, small_dir):
+    plan = _plan(jobs.duplicate_entry_ids(spark, small_dir))
+    keys = [line for line in plan.splitlines() if line.startswith("Keys")]
+    assert keys and all("available_markets" not in k for k in keys)
