@@ -4,6 +4,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -252,7 +253,7 @@ def test_equal_runs_hold_the_same_shortest_runs(size):
     assert found[0] == found[1] == found[2]
 
 
-def test_languages_of_unseen_and_mixed_texts(spark):
+def test_languages_of_unseen_and_mixed_texts(spark, monkeypatch):
     rng = random.Random(2)
     parts = {"aa": ["tion", "the", "ing", "sh"], "bb": ["über", "sch", "ung", "keit"]}
 
@@ -266,6 +267,10 @@ def test_languages_of_unseen_and_mixed_texts(spark):
     found = {r.doc_id: r.f for r in df.select("doc_id", language.identify(model)("text").alias("f")).collect()}
     assert [found[i].lang_pred for i in range(1, 7)] == ["aa", "bb", "bb", "und", "und", "und"]
     assert 0.7 < found[3].score < 0.95 and found[1].score > 0.95 and found[4].score == 0
+    monkeypatch.setattr(language, "SLICE_BYTES", 200)
+    names, scores = language.identify_batch(model, pa.array([t for _, t in asked]))
+    assert names.tolist() == [found[i].lang_pred for i in range(1, 7)]
+    assert np.allclose(scores, [found[i].score for i in range(1, 7)], atol=1e-6)
 
 
 def test_word_probabilities_equal_enumeration():

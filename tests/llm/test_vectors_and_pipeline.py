@@ -1,5 +1,8 @@
 """Embedding operators against brute force, and the corpus pipeline on small invented documents."""
 
+import io
+from contextlib import redirect_stdout
+
 import numpy as np
 import pytest
 
@@ -99,3 +102,12 @@ def test_pipeline_keeps_clean_documents_and_one_of_each_copy(spark, small_dir):
     none = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, small_dir).count() == 0
+
+
+def test_pipeline_computes_fingerprints_again_only_for_shared_ids(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (1, "four five six"), (2, "seven eight nine")], "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    with redirect_stdout(io.StringIO()) as plan:
+        kept.explain("simple")
+    assert plan.getvalue().count("ArrowEvalPython") == 1
+    assert kept.count() == 3
