@@ -160,3 +160,30 @@ def test_more_clusters_than_points_give_each_distinct_point_its_own(spark):
         return sorted(sorted(g) for g in groups.values())
 
     assert partition(fitted) == [["t0", "t1"], ["t2"], ["t3", "t4"], ["t5"]]
+
+
+def test_thousands_of_clusters(spark):
+    rng = np.random.default_rng(5)
+    spots = rng.random((1200, 2)) * 1000
+    rows = [(f"t{i}", *map(float, spots[i % 1200] + (i // 1200) * 1e-4)) for i in range(3600)]
+    df = spark.createDataFrame(rows, "title string, x double, y double")
+    model, vectors = clustering.fit_kmeans(df, FEATS, 1200, points_per_partition=700)
+    found = {r.title: r.prediction for r in clustering.assign(model, vectors).collect()}
+    assert isinstance(model, clustering.many_clusters.NearestCentre) and vectors.rdd.getNumPartitions() == 6
+    vectors.unpersist()
+    centres = np.array(model.clusterCenters())
+    for title, *point in rows[::50]:
+        distance = ((centres - point) ** 2).sum(axis=1)
+        assert distance[found[title]] == distance.min()
+    assert len(set(found.values())) > 1150
+    again, vectors = clustering.fit_kmeans(df, FEATS, 1200, points_per_partition=700)
+    vectors.unpersist()
+    assert np.array_equal(again.clusterCenters(), centres)
+
+
+def test_copies_of_fewer_points_than_clusters_each_get_their_own(spark):
+    df = spark.range(4000).selectExpr("cast(id as string) title", "id % 900 / 7.0D x", "0.1D y")
+    model, vectors = clustering.fit_kmeans(df, FEATS, 1000)
+    groups = clustering.assign(model, vectors).join(df, "title").groupBy("prediction").agg(F.count_distinct("x").alias("n")).collect()
+    vectors.unpersist()
+    assert len(groups) == 900 and {r.n for r in groups} == {1}
