@@ -58,8 +58,12 @@ def duplicate_entry_ids(charts: DataFrame) -> DataFrame:
 
 
 def dedupe_entries(charts: DataFrame) -> DataFrame:
-    """The chart table without exact repeated rows (nulls equal nulls)."""
-    return charts.dropDuplicates()
+    """The chart table without exact repeated rows (nulls equal nulls).
+
+    Rows are dealt to tasks before they are compared, so a task holds its
+    share of the table and not every row of the file part it reads.
+    """
+    return charts.repartition(*charts.columns).dropDuplicates()
 
 
 def rank_consistency(charts: DataFrame) -> DataFrame:

@@ -42,3 +42,13 @@ def test_duplicate_ids_are_counted_without_whole_rows(spark, small_dir):
     plan = _plan(jobs.duplicate_entry_ids(spark, small_dir))
     keys = [line for line in plan.splitlines() if line.startswith("Keys")]
     assert keys and all("available_markets" not in k for k in keys)
+
+
+def test_rows_are_dealt_before_repeats_are_dropped(spark):
+    from chartlens.plans import quality
+
+    rows = spark.createDataFrame([(1, "a", 0.0), (1, "a", -0.0), (1, None, 0.0), (1, None, 0.0), (2, "a", 0.0)], "id int, t string, x double")
+    found = quality.dedupe_entries(rows)
+    assert found.count() == 3
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
