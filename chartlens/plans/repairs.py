@@ -7,11 +7,13 @@ often have the values.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlens.operators.membership import mark_possible
 from chartlens.schema import AUDIO_FEATURES, CHART_COLUMN_NAMES
 from chartlens.sources import tables
 
@@ -24,14 +26,22 @@ def lacks_metadata() -> Column:
     return reduce(lambda a, b: a & b, [F.coalesce(F.col(f) == 0, F.lit(False)) for f in AUDIO_FEATURES])
 
 
+def _age() -> Column:
+    """Date and id of an entry as one number in the order of (date, id), null lowest; as a number, a hash map can hold its maximum."""
+    day = F.coalesce(F.unix_date("date"), F.lit(-(10**9))).cast("decimal(10,0)")
+    return day * F.lit(Decimal(2**65)) + F.coalesce(F.col("id").cast("decimal(20,0)"), F.lit(Decimal(-(2**63) - 1)))
+
+
 def donors(charts: DataFrame) -> DataFrame:
     """(track_id, donor): the metadata of each track's latest entry that has any, for tracks that also have entries without.
 
-    Ties go to the greater id, then to the greater value in the first metadata column that differs.
+    Ties go to the greater id, then to the greater value in the first metadata column that differs. The latest entries are found by date and id alone; only they bring their metadata.
     """
     needed = charts.filter(lacks_metadata() & F.col("track_id").isNotNull()).select("track_id").distinct()
-    full = charts.filter(~lacks_metadata()).join(needed, "track_id", "left_semi")
-    return full.groupBy("track_id").agg(F.max(F.struct("date", "id", *METADATA)).alias("donor"))
+    full = charts.filter(~lacks_metadata() & F.col("track_id").isNotNull()).withColumn("_age", _age())
+    latest = full.groupBy("track_id").agg(F.max("_age").alias("_age")).join(needed, "track_id", "left_semi")
+    found = mark_possible(full, ["track_id", "_age"], latest, "_latest").filter("_latest").join(latest, ["track_id", "_age"], "left_semi")
+    return found.groupBy("track_id").agg(F.max(F.struct("date", "id", *METADATA)).alias("donor"))
 
 
 def restored_metadata(charts: DataFrame) -> DataFrame:
