@@ -1,7 +1,8 @@
 """An entry table that is kept up to date by loads of new versions.
 
-The table is divided into buckets by a hash of ``entry_id``. A load writes new
-files for the buckets that its entries fall into and leaves all others alone.
+The table is divided into buckets by the month of ``chart_date``, as deliveries
+are mostly about recent charts. A load writes new files for the buckets that hold
+its entries, before or after it, and leaves all others alone.
 What the table consists of stands in its log: each load ends by adding one small
 file that names the current folder of every bucket. Readers follow the last
 complete log file, so they see the table before a load or after it, never in
@@ -20,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.schema import FEED_COLUMNS
+from chartlens.session import broadcast_if_small
 
-BUCKETS = 16
+BUCKETS = 240
 _ORDERED = ["received_at", "delivery_id", *[c for c in FEED_COLUMNS if c not in ("entry_id", "received_at", "delivery_id")]]
 _LOG = """load long, name string, bucket int, folder string, rows long, added long, replaced long, revised long,
           entries long, streams long"""
@@ -30,8 +32,7 @@ _LOG = """load long, name string, bucket int, folder string, rows long, added lo
 class EntryStore:
     """The entry table at ``path``: the latest version of every entry of the feed rows loaded so far.
 
-    ``buckets`` counts when the table is created and stays as it is from then on; choose it so that a bucket of the
-    full table fits a few tasks.
+    ``buckets`` counts when the table is created and stays as it is from then on. Months that many apart share a bucket.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
@@ -66,15 +67,20 @@ class EntryStore:
         Repeated rows and older versions change nothing, so the same rows may be loaded again.
         """
         rows = rows.select(*FEED_COLUMNS, self._bucket().alias("bucket"))
-        touched = sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
+        filled = [b for b, r in self.state.items() if r["folder"]]
+        # An entry may come back with another chart date, so its old version is looked for in all buckets.
+        ids = broadcast_if_small(rows.select("entry_id").distinct(), 1_000_000)
+        replaced = self._entries(filled).join(ids, "entry_id", "left_semi").select("bucket")
+        touched = {r["bucket"] for r in rows.select("bucket").union(replaced).distinct().collect()}
         if not touched:
             return
-        known = [b for b in touched if b in self.state and self.state[b]["folder"]]
+        known = [b for b in filled if b in touched]
         both = rows.withColumn("_new", F.lit(True)).unionByName(self._entries(known).withColumn("_new", F.lit(False)))
         old = F.max(F.when(~F.col("_new"), F.struct("streams"))).alias("_old")
-        merged = both.groupBy("bucket", "entry_id").agg(F.max(F.struct(*_ORDERED)).alias("_v"), old, F.count_if("_new").alias("_rows"))
+        merged = both.groupBy("entry_id").agg(F.max(F.struct(*_ORDERED)).alias("_v"), old, F.count_if("_new").alias("_rows"))
         folder = f"data/{self.next}-{uuid.uuid4().hex[:12]}"
-        merged.select("bucket", "entry_id", "_v.*", "_old", "_rows").hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        merged = merged.select("entry_id", "_v.*", "_old", "_rows").withColumn("bucket", self._bucket())
+        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
 
         held, sent = F.col("_old").isNotNull(), F.col("_rows") > 0
         written = self.spark.read.parquet(f"{self.path}/{folder}").groupBy("bucket").agg(
@@ -82,7 +88,8 @@ class EntryStore:
             F.count_if(sent & held & ~F.col("streams").eqNullSafe(F.col("_old.streams"))).alias("revised"),
             F.count(F.lit(1)).alias("entries"), F.sum("streams").alias("streams"))
         empty = dict.fromkeys(["rows", "added", "replaced", "revised", "entries"], 0) | {"folder": None, "streams": None}
-        state = {b: empty | self.state.get(b, {}) | {"rows": 0, "added": 0, "replaced": 0, "revised": 0} for b in range(self.buckets)}
+        left = {b: r for b, r in self.state.items() if b not in touched}
+        state = {b: empty | left.get(b, {}) | {"rows": 0, "added": 0, "replaced": 0, "revised": 0} for b in range(self.buckets)}
         state |= {r["bucket"]: r.asDict() | {"folder": folder} for r in written.collect()}
         state = {b: r | {"load": self.next, "name": name, "bucket": b} for b, r in state.items()}
         log = self.spark.createDataFrame(list(state.values()), _LOG).drop("load").coalesce(1)
@@ -90,7 +97,8 @@ class EntryStore:
         self.state, self.next = state, self.next + 1
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("entry_id"), F.lit(self.buckets)).cast("int")
+        month = F.year("chart_date") * 12 + F.month("chart_date")
+        return F.coalesce(F.pmod(month, F.lit(self.buckets)), F.lit(0)).cast("int")
 
     def _entries(self, buckets: list[int]) -> DataFrame:
         paths = [f"{self.path}/{self.state[b]['folder']}/bucket={b}" for b in buckets]

@@ -69,3 +69,24 @@ def test_an_empty_table(spark, feed, tmp_path):
     store = EntryStore(spark, str(tmp_path))
     store.load(feed.limit(0), "nothing")
     assert store.read().columns == FEED_COLUMNS and store.read().count() == 0
+
+
+def test_a_load_of_recent_charts_leaves_older_months_alone(spark, feed, tmp_path):
+    store = EntryStore(spark, str(tmp_path))
+    store.load(feed.filter("chart_date < '2019-06-01'"), "early")
+    folders = {b: r["folder"] for b, r in store.state.items() if r["folder"]}
+    later = feed.withColumn("entry_id", F.col("entry_id") + 10**12).withColumn("chart_date", F.lit("2019-09-01").cast("date"))
+    store.load(later, "later")
+    assert len(folders) > 2 and folders.items() < {b: r["folder"] for b, r in store.state.items() if r["folder"]}.items()
+
+
+def test_an_entry_that_moves_to_another_month_is_held_once(spark, feed, tmp_path):
+    store = EntryStore(spark, str(tmp_path))
+    one = feed.filter("chart_date = '2019-05-01' or chart_date < '2019-05-01'").limit(1).localCheckpoint()
+    store.load(one, "first")
+    moved = one.withColumn("chart_date", F.lit("2018-01-01").cast("date")).withColumn("received_at", F.lit("2030-01-01").cast("timestamp"))
+    store.load(moved, "moved")
+    again = EntryStore(spark, str(tmp_path))
+    assert rows_of(again.read()) == rows_of(moved.select(FEED_COLUMNS))
+    last = again.log().filter("name = 'moved'").agg(*[F.sum(c) for c in ("rows", "added", "replaced", "entries")]).first()
+    assert tuple(last) == (1, 0, 1, 1)
