@@ -17,8 +17,10 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Distances that a task holds at a time.
-BLOCK = 1_000_000
+#: Distances that a task holds at a time; they should fit a core's cache.
+BLOCK = 400_000
+#: Number types for comparing centres, fastest first, and the rounding error of a product relative to the squared norms.
+PRECISIONS = ((np.float32, 2e-6), (np.float64, 1e-13))
 
 
 def _matrix(columns: Iterable) -> np.ndarray:
@@ -28,7 +30,8 @@ def _matrix(columns: Iterable) -> np.ndarray:
 def _blocks(points: np.ndarray, weights: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Slices of the points, with the product of (point, 1) and ``weights``; each product takes the place of the last."""
     rows = max(1, BLOCK // weights.shape[1])
-    points, space = np.column_stack([points, np.ones(len(points))]), np.empty((rows, weights.shape[1]))
+    points = np.column_stack([points, np.ones(len(points))]).astype(weights.dtype, copy=False)
+    space = np.empty((min(rows, len(points)), weights.shape[1]), weights.dtype)
     for start in range(0, len(points), rows):
         block = points[start:start + rows]
         yield slice(start, start + len(block)), np.matmul(block, weights, out=space[:len(block)])
@@ -37,18 +40,30 @@ def _blocks(points: np.ndarray, weights: np.ndarray) -> Iterator[tuple[slice, np
 def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre, ties to the smaller index, and their squared distance.
 
-    Centres that the product can't tell apart are compared again by coordinates, so equal points share a centre.
+    Points whose nearest centres a product can't tell apart are compared again, at last by
+    coordinates, so the result is exact and equal points share a centre.
     """
-    found, norms = np.empty(len(points), dtype=np.int64), (centres**2).sum(axis=1)
-    slack = 1e-13 * ((points**2).sum(axis=1) + norms.max())
-    for part, closeness in _blocks(points, np.vstack([centres.T, -norms / 2])):
-        best, rows = closeness.argmax(axis=1), np.arange(len(closeness))
-        least = closeness[rows, best] - slack[part]
-        closeness[rows, best] = -np.inf
-        for row in np.flatnonzero(closeness.max(axis=1) >= least):
-            near = np.union1d(np.flatnonzero(closeness[row] >= least[row]), best[row])
-            best[row] = near[((points[part.start + row] - centres[near]) ** 2).sum(axis=1).argmin()]
-        found[part] = best
+    found, open_rows = np.zeros(len(points), dtype=np.int64), np.arange(len(points))
+    middle = centres.mean(axis=0)
+    near_zero = centres - middle
+    norms = (near_zero**2).sum(axis=1)
+    for kind, error in PRECISIONS:
+        x, unclear = points[open_rows] - middle, []
+        slack = error * ((x**2).sum(axis=1) + norms.max())
+        for part, closeness in _blocks(x, np.vstack([near_zero.T, -norms / 2]).astype(kind)):
+            best, rows = closeness.argmax(axis=1), np.arange(len(closeness))
+            least = closeness[rows, best] - slack[part]
+            found[open_rows[part]] = best
+            closeness[rows, best] = -np.inf
+            close = np.flatnonzero(~(closeness.max(axis=1) < least))
+            if kind is not np.float64:
+                unclear.append(open_rows[part][close])
+                continue
+            for row in close:
+                point = open_rows[part.start + row]
+                near = np.union1d(np.flatnonzero(closeness[row] >= least[row]), best[row])
+                found[point] = near[((points[point] - centres[near]) ** 2).sum(axis=1).argmin()]
+        open_rows = np.concatenate([open_rows[:0], *unclear])
     return found, ((points - centres[found]) ** 2).sum(axis=1)
 
 
@@ -115,13 +130,18 @@ def _thinned(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int) ->
     """``k`` of the weighted candidates, each drawn by its squared distance from those before it (k-means++)."""
     if len(candidates) <= k:
         return candidates
-    random, norms = np.random.default_rng(seed), (candidates**2).sum(axis=1)
+    random, norms, columns = np.random.default_rng(seed), (candidates**2).sum(axis=1), np.ascontiguousarray(candidates.T)
     distance, chosen = np.ones(len(candidates)), []
+    apart, chances = np.empty(len(candidates)), np.empty(len(candidates))
     for _ in range(k):
-        chances = np.cumsum(distance * weights)
+        np.cumsum(np.multiply(distance, weights, out=chances), out=chances)
         i = min(int(np.searchsorted(chances, random.random() * chances[-1], side="right")), len(candidates) - 1)
-        apart = np.maximum(norms - 2 * (candidates @ candidates[i]) + norms[i], 0)
-        distance = np.minimum(distance, apart) if chosen else apart
+        np.matmul(-2 * candidates[i], columns, out=apart)
+        apart += norms
+        apart += norms[i]
+        if not chosen:
+            distance.fill(np.inf)
+        np.minimum(distance, np.maximum(apart, 0, out=apart), out=distance)
         distance[i] = 0
         chosen.append(i)
     return candidates[chosen]

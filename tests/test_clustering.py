@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chartlens.operators import clustering
+from chartlens.operators import clustering, many_clusters
 from chartlens.operators.scaling import minmax_scale_columns
 
 FEATS = ["x", "y"]
@@ -187,3 +187,15 @@ def test_copies_of_fewer_points_than_clusters_each_get_their_own(spark):
     groups = clustering.assign(model, vectors).join(df, "title").groupBy("prediction").agg(F.count_distinct("x").alias("n")).collect()
     vectors.unpersist()
     assert len(groups) == 900 and {r.n for r in groups} == {1}
+
+
+def test_nearest_of_many_centres_is_exact_in_blocks_that_fit_a_cache():
+    rng = np.random.default_rng(8)
+    centres = np.vstack([rng.random((3000, 3)), 5 + rng.random((3000, 3)) * 1e-5])
+    centres = np.vstack([centres, centres[:500]])
+    points = np.vstack([rng.random((200, 3)), 5 + rng.random((200, 3)) * 1e-5, centres[::50], (centres[:99] + centres[1:100]) / 2])
+    found, distance = many_clusters.nearest(points, centres)
+    apart = ((points[:, None] - centres) ** 2).sum(axis=2)
+    assert np.array_equal(found, apart.argmin(axis=1)) and np.array_equal(distance, apart.min(axis=1))
+    blocks = many_clusters._blocks(points, np.ones((4, 6500)))
+    assert max(product.nbytes for _, product in blocks) <= 4_000_000
