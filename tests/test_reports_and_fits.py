@@ -62,6 +62,8 @@ def test_published_reports_are_single_files(spark, small_dir, charts):
         got = reports.publish_reports(spark, f"{small_dir}/chart_entries.parquet", f"{folder}/countries", f"{folder}/out")
         rows = {r.path: r for r in got.collect()}
     assert len(rows) == 75 and sum(r.rows for p, r in rows.items() if p.startswith("af_map")) == jobs.regional_trends(spark, small_dir).count()
+    # A pattern search in the path of every line would take longer than writing the files.
+    assert "regexp" not in got._jdf.queryExecution().optimizedPlan().toString()
     lines = open(f"{folder}/out/success_plot/success_plot-af_energy.csv").read().splitlines()
     assert lines[0] == rows["success_plot/success_plot-af_energy.csv"].header == "af_energy,streams"
     values = [float(line.split(",")[0]) for line in lines[1:]]
