op4_simhash_groups: compare only fingerprints that share a part of their bits

Symptom: Grouping near copies spent about as much CPU on comparing fingerprints as on computing them, and its longest task grew with the input.
Evidence: On 0.51 GB of documents, the 7 tasks that compare tiles took 78 of about 184 task seconds: every fingerprint of a tile met every one of the other.
Fix: Two fingerprints at most 2 bits apart agree in at least one of three parts of their bits, so both tiles are sorted by each part and only stretches with equal values are compared.
Effect: at 0.6 GB of input CPU 376 -> 237 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 11197 -> 1137 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 814 -> 23 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 0.6 GB of input CPU 253 -> 185 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -29,8 +29,8 @@ MAX_BITS = 2
 HASH_SEED = 42
 #: Fingerprints of a tile on average; two tiles are in a task's memory at a time.
 TILE = 65_536
-#: Fingerprints of one tile that are compared with the other tile at a time.
-BLOCK = 128
+#: Fingerprints of one tile that are compared with some of the other tile at a time.
+BLOCK = 32
 
 #: The eight bits of each byte value, lowest first.
 BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -77,6 +77,22 @@ def text_fingerprint(shingle_words: int = SHINGLE_WORDS):
     return lambda text: F.coalesce(of(text), F.lit(0).cast("long"))
 
 
+def candidates(left: np.ndarray, right: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions in ``left`` and in ``right`` to compare with each other, all pairs within ``max_bits`` bits among them.
+
+    Both sides are sorted by each of ``max_bits + 1`` parts of the 64 bits in turn, and a block of ``left`` meets the
+    stretch of ``right`` with the same values of that part.
+    """
+    for bits in np.array_split(np.arange(64, dtype=np.uint64), max_bits + 1):
+        part = np.bitwise_or.reduce(np.uint64(1) << bits)
+        rows, others = np.argsort(left & part), np.argsort(right & part)
+        values, sought = (right & part)[others], (left & part)[rows]
+        first, end = np.searchsorted(values, sought, "left"), np.searchsorted(values, sought, "right")
+        for start in range(0, len(left), BLOCK):
+            block = slice(start, start + BLOCK)
+            yield rows[block], others[first[start] : end[block][-1]]
+
+
 def _compare(tiles: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     """Links (a, b) that connect whatever the close fingerprints of one or two tiles connect."""
     sides = [(np.asarray(r.fps, dtype=np.int64).view(np.uint64), np.asarray(r.ids, dtype=np.int64)) for r in tiles.itertuples()]
@@ -84,10 +100,11 @@ def _compare(tiles: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     ids = np.concatenate([i for _, i in sides])
     shift = len(ids) - len(right)
     forest = Forest(len(ids))
-    for start in range(0, len(left), BLOCK):
-        near = np.bitwise_count(left[start : start + BLOCK, None] ^ right[None, :]) <= max_bits
-        a, b = np.nonzero(near)
-        forest.link(a + start, b + shift)
+    for rows, others in candidates(left, right, max_bits):
+        a, b = np.nonzero(np.bitwise_count(left[rows, None] ^ right[others]) <= max_bits)
+        a, b = rows[a], others[b] + shift
+        if np.any(forest.root[a] != forest.root[b]):
+            forest.link(a, b)
     linked = np.flatnonzero(forest.root != np.arange(len(ids)))
     return pd.DataFrame({"a": ids[linked], "b": ids[forest.root[linked]]})
 

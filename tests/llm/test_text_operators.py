@@ -154,6 +154,21 @@ def _fingerprint(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_few_fingerprints_are_compared_and_no_close_pair_is_missed():
+    rng = np.random.default_rng(5)
+    left = rng.integers(0, 2**64, 3000, dtype=np.uint64)
+    flips = np.uint64(1) << rng.integers(0, 64, (2, 3000), dtype=np.uint64)
+    right = np.concatenate([left ^ flips[0] ^ flips[1], left[:500] ^ flips[0, :500], left[:9], rng.integers(0, 2**64, 2000, dtype=np.uint64)])
+    for max_bits in (0, 1, 2, 5):
+        blocks = list(simhash.candidates(left, right, max_bits))
+        pairs = {(a, b) for rows, others in blocks for a, b in zip(*np.nonzero(np.bitwise_count(left[rows, None] ^ right[others]) <= max_bits), strict=True)
+                 for a, b in [(rows[a], others[b])]}
+        assert pairs == set(zip(*np.nonzero(np.bitwise_count(left[:, None] ^ right) <= max_bits), strict=True))
+        assert sum(len(rows) * len(others) for rows, others in blocks) < len(left) * len(right) / 5
+    assert len(list(simhash.candidates(left[:3], right[:3], 70))) == 71
+    assert not [x for x in simhash.candidates(left[:0], right, 2)]
+
+
 def test_fingerprint_groups_equal_brute_force(documents, odd, empty, monkeypatch):
     monkeypatch.setattr(simhash, "TILE", 3)
     texts, df = documents
