@@ -19,6 +19,8 @@ from chartlens.streaming.feed import ON_TIME_DAYS, feed_stream, run_to_log
 
 DAY_MS = 86_400_000
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Feed rows for each task of the stream when it first starts.
+TASK_ROWS = 100_000
 ALERT = "region string, chart string, day int, raised boolean, arrived long"
 
 
@@ -75,14 +77,25 @@ class MissingDays(StatefulProcessor):
         pass
 
 
+def state_partitions(session: SparkSession, path: str) -> int:
+    """Number of parts to divide the state into: one for each core, more for a large feed, at most the session's shuffle partitions.
+
+    Every part costs a store and a Python worker in each batch, also without rows, and markets are few.
+    """
+    needed = -(-session.read.parquet(path).count() // TASK_ROWS)
+    return min(int(session.conf.get("spark.sql.shuffle.partitions")), max(session.sparkContext.defaultParallelism, needed))
+
+
 def raise_missing_days(spark: SparkSession, path: str, log_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Raise alerts over what is available of the feed at ``path``, into the batch log at ``log_path``.
 
     Files must be read in the order of arrival; rows older than what was read in earlier batches are ignored. The
-    stream runs in a session of its own, with the state store that timers need.
+    stream runs in a session of its own, with the state store that timers need. The parts of its state are set when it
+    first starts; a restart keeps them.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions(session, path))
     rows = feed_stream(session, path, max_files_per_trigger).withWatermark("received_at", "0 seconds")
     days = rows.select("region", "chart", F.unix_date("chart_date").alias("day"), F.unix_micros("received_at").alias("received"), "received_at")
     alerts = days.groupBy("region", "chart").transformWithStateInPandas(MissingDays(), ALERT, "update", "eventTime")

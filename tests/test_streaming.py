@@ -178,6 +178,22 @@ def test_each_missing_day_is_raised_once(spark, small_dir):
     assert_same(alerts.missing_days(log), alerts.MISSING_CHART_ALERTS_SQL, small_dir)
 
 
+def test_alert_state_has_few_parts_for_a_small_feed(spark, small_dir, monkeypatch):
+    """A large feed gets more parts than there are cores, a restart keeps the parts it finds."""
+    session, path = spark.newSession(), os.path.join(small_dir, "chart_feed.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    assert alerts.state_partitions(session, path) == cores
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for parts in (2, 3):
+        monkeypatch.setattr(alerts, "state_partitions", lambda *_, parts=parts: parts)
+        alerts.raise_missing_days(spark, path, f"{work}/log", f"{work}/checkpoint")
+        assert sorted(d for d in os.listdir(f"{work}/checkpoint/state/0") if d.isdigit()) == ["0", "1"]
+    monkeypatch.undo()
+    monkeypatch.setattr(alerts, "TASK_ROWS", 1)
+    assert alerts.state_partitions(session, path) == min(200, max(cores, spark.read.parquet(path).count()))
+
+
 def test_first_corrections_equal_reference_sql(spark, sf_dir, odd_dir):
     for folder in (sf_dir, odd_dir):
         assert_same(feed_jobs.first_correction_lag(spark, folder), corrections.FIRST_CORRECTION_LAG_SQL, folder)
